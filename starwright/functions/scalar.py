@@ -110,9 +110,11 @@ def truncated_ratio(numerator: Column, denominator: Column,
 
     The quotient of exact decimals is taken as an integer of the scaled
     numerator, so no rounding step can push the last digit up.  A zero or
-    NULL denominator gives NULL.
+    NULL denominator gives NULL.  The numerator may carry up to 8 decimals
+    and 22 integer digits.
     """
-    scaled = numerator * F.lit(10 ** scale)
+    # decimal(30,8) x decimal(7,0) fits 38 digits, so the scaled value is exact.
+    scaled = numerator.cast("decimal(30,8)") * F.lit(Decimal(10 ** scale))
     quotient = integral_divide(scaled, F.nullif(denominator, F.lit(0)))
     step = F.lit(Decimal(1).scaleb(-scale))
     return (quotient.cast("decimal(38,0)") * step).cast(f"decimal(38,{scale})")
