@@ -95,14 +95,16 @@ def fact_key_violations(resolved: DataFrame, loaded_facts: DataFrame) -> dict[st
     semi-join, so Parquet row-group statistics skip most of the table.
     """
     facts = resolved.where(F.col("reason").isNull())
-    stats = facts.agg(
+    per_key = facts.groupBy(*FACT_KEY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("order_qty") != F.floor("order_qty"), 1)).alias("_frac"))
+    stats = per_key.agg(
         F.count(F.when(F.col("sales_order_id").isNull()
                        | F.col("sales_order_detail_id").isNull(), 1)).alias("null_keys"),
-        F.count(F.when(F.col("order_qty") != F.floor("order_qty"), 1)).alias("fractional"),
+        F.coalesce(F.sum("_frac"), F.lit(0)).alias("fractional"),
+        F.count(F.when(F.col("_n") > 1, 1)).alias("repeated"),
         F.min("sales_order_id").alias("lo"), F.max("sales_order_id").alias("hi"),
     ).first()
-    repeated = (facts.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("_n"))
-                .where("_n > 1").limit(1).count())
     clashes = 0
     if stats["lo"] is not None:
         existing = loaded_facts.select(*FACT_KEY).where(
@@ -110,4 +112,4 @@ def fact_key_violations(resolved: DataFrame, loaded_facts: DataFrame) -> dict[st
         clashes = facts.select(*FACT_KEY).join(existing, list(FACT_KEY),
                                                "left_semi").limit(1).count()
     return {"null_keys": int(stats["null_keys"]), "fractional": int(stats["fractional"]),
-            "repeated_keys": int(repeated), "loaded_keys": int(clashes)}
+            "repeated_keys": int(stats["repeated"]), "loaded_keys": int(clashes)}

@@ -23,7 +23,7 @@ from starwright.sources.schemas import (DIM_CUSTOMER_LIMITS, DIM_CUSTOMER_SCHEMA
                                         DIM_PRODUCT_LIMITS, DIM_PRODUCT_SCHEMA)
 from starwright.sources.tables import SourceTables
 from starwright.sources.warehouse import (KIND_LOAD, KIND_RESET, SEED_WATERMARK, Warehouse,
-                                          run_name)
+                                          run_concurrently, run_name)
 
 STEPS = ("staging", "customer", "product", "rejects", "facts")
 
@@ -54,10 +54,15 @@ def run_log_message(initial_load: bool, watermark: dt.datetime) -> str:
 
 def stage_sources(warehouse: Warehouse, sources: SourceTables, since: dt.datetime,
                   until: dt.datetime) -> None:
-    """Empty all ten staging tables, then load each from its extract."""
+    """Empty all ten staging tables, then load each from its extract.
+
+    The ten loads are independent, so they are submitted as concurrent Spark
+    jobs; the step returns when all have finished and fails if any failed.
+    """
     warehouse.empty_staging()
-    for table, df in staging_extracts(sources, since, until).items():
-        warehouse.write_staging(table, fail_on_violation(df, table))
+    extracts = staging_extracts(sources, since, until)
+    run_concurrently([(warehouse.write_staging, (table, fail_on_violation(df, table)))
+                      for table, df in extracts.items()])
 
 
 def customer_batch(warehouse: Warehouse) -> DataFrame:

@@ -23,6 +23,7 @@ visible, while rejects of every committed run stay.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,26 @@ def run_name(seq: int) -> str:
     return f"run{seq:06d}"
 
 
+def run_concurrently(calls) -> None:
+    """Run independent ``(function, args)`` calls as concurrent Spark jobs.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small independent writes share the cluster instead of queueing.  Every
+    call is waited for; the first failure is raised afterwards.
+    """
+    calls = list(calls)
+    if len(calls) <= 1:
+        for fn, args in calls:
+            fn(*args)
+        return
+    with ThreadPoolExecutor(max_workers=min(len(calls), 10)) as pool:
+        futures = [pool.submit(fn, *args) for fn, args in calls]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+
+
 class Warehouse:
     """A warehouse under one root folder (shared storage on a cluster)."""
 
@@ -209,15 +230,17 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path("staging", table))
 
     def empty_staging(self) -> None:
-        for table, schema_ in STAGING_SCHEMAS.items():
-            self.write_staging(table, self._empty(schema_))
+        run_concurrently([(self.write_staging, (table, self._empty(schema_)))
+                          for table, schema_ in STAGING_SCHEMAS.items()])
 
     def write_calendar(self, df: DataFrame | None = None) -> None:
         df = df if df is not None else dim_date(self.spark)
         df.coalesce(1).write.mode("overwrite").parquet(self.path("dim_date"))
 
     def ensure_calendar(self) -> None:
-        if self.calendar().limit(1).count() == 0:
+        """Build the calendar when the table is missing or empty."""
+        stored = self._read(self.path("dim_date"), DIM_DATE_SCHEMA)
+        if stored is None or stored.limit(1).count() == 0:
             self.write_calendar()
 
     def _write_run_partition(self, table: str, run: str, df: DataFrame) -> None:
