@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starwright.functions.scalar import days_between, integral_divide, month_end, truncated_ratio
 from starwright.plans.sales import REPORT_KEYS
+from starwright.session import ship_package
 from starwright.sources.schemas import schema
 from starwright.streaming.common import read_version, run_until_drained, write_version
 
@@ -138,6 +139,7 @@ def _none(value):
 
 def order_deltas(lines: DataFrame) -> DataFrame:
     """Signed order-row deltas of a stream of dimension-joined fact lines."""
+    ship_package(lines.sparkSession)
     return lines.groupBy("sales_order_id").applyInPandasWithState(
         update_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
