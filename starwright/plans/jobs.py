@@ -464,6 +464,13 @@ def report_reconcile(spark: SparkSession, src_dir: str, tolerance: float = 0.0)
                        tolerance=tolerance)
 
 
+def report_difference_explain(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Each differing report key and metric, with the causes found in its orders."""
+    from starwright.plans.differences import explain_differences
+    return explain_differences(_sources(spark, src_dir), two_run_warehouse(spark, src_dir),
+                               RUN_II_TIME)
+
+
 def top_n_products(spark: SparkSession, src_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest gross sales over all their versions."""
     w = two_run_warehouse(spark, src_dir)

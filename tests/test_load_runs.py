@@ -97,3 +97,16 @@ def test_year_report_reads_only_its_partition(spark, sf_small):
     plan = jobs.sales_report_star_year(spark, sf_small)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch_year" in plan and "2025" in plan
+
+
+def test_difference_explanation_covers_every_reconciled_difference(spark, sf_small):
+    explained = jobs.report_difference_explain(spark, sf_small)
+    per_metric = {r["metric"]: r["n"] for r in explained.select(
+        "year", "month", "country", "category", "metric").distinct()
+        .groupBy("metric").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["metric"]: r["value"] for r in jobs.report_reconcile(spark, sf_small).collect()}
+    one_sided = counts["only_source"] + counts["only_star"]
+    for metric in ("order_count", "total_sales", "gross_sales", "avg_discount_per_unit",
+                   "avg_days_to_ship", "tax_ratio", "freight_ratio"):
+        assert per_metric.get(metric, 0) == counts[metric] + one_sided
+    assert explained.where(F.col("orders") < 1).count() == 0
