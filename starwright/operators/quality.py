@@ -25,14 +25,21 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
     """Keys that are NULL or carried by several rows, with row and distinct-row counts.
 
-    Whole rows are first counted per distinct value (combined map side), then
-    per key, so a key carried by a large share of the table never sends all
-    its rows to one task.  ``distinct_rows`` of 1 means exact repeats only.
+    Rows are first counted per key (combined map side, so a key carried by a
+    large share of the table never sends its rows to one task).  Only rows of
+    the keys that break the rule are then grouped as whole rows to count
+    distinct versions, so the wide shuffle is limited to the violations.
+    ``distinct_rows`` of 1 means exact repeats only.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(key).agg(F.sum("_n").alias("row_count"),
-                                       F.count(F.lit(1)).alias("distinct_rows"))
-    return per_key.where(F.col(key).isNull() | (F.col("row_count") > 1)).select(
+    per_key = (df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+               .where(F.col(key).isNull() | (F.col("row_count") > 1)))
+    flagged = per_key.select(F.col(key).alias("_sw_key"))
+    suspects = df.join(flagged, F.col(key).eqNullSafe(F.col("_sw_key")), "left_semi")
+    per_row = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = per_row.groupBy(F.col(key).alias("_sw_key")).agg(
+        F.count(F.lit(1)).alias("distinct_rows"))
+    out = per_key.join(versions, F.col(key).eqNullSafe(F.col("_sw_key")), "inner")
+    return out.select(
         F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("key_value"),
         F.col("row_count").cast("bigint"), F.col("distinct_rows").cast("bigint"))
 

@@ -275,15 +275,20 @@ def conform_schema_check(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def line_total_check(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Order line versions whose stored total is not price x (1 - discount) x quantity."""
-    lines = read_source(spark, src_dir, "order_detail").distinct()
+    """Order line versions whose stored total is not price x (1 - discount) x quantity.
+
+    Lines are compared first and only mismatches are de-duplicated, so exact
+    repeats count once without shuffling the whole table.
+    """
+    lines = read_source(spark, src_dir, "order_detail")
     expected = R.expected_line_total(F.col("unit_price"), F.col("unit_price_discount"),
                                      F.col("order_qty"))
-    out = lines.where(F.col("unit_price").isNotNull() & F.col("unit_price_discount").isNotNull()
-                      & F.col("order_qty").isNotNull() & F.col("line_total").isNotNull())
-    out = out.select("sales_order_detail_id", "modified_date", "line_total",
-                     expected.alias("expected_line_total"))
-    return out.where(F.col("line_total") != F.col("expected_line_total"))
+    present = (F.col("unit_price").isNotNull() & F.col("unit_price_discount").isNotNull()
+               & F.col("order_qty").isNotNull() & F.col("line_total").isNotNull())
+    wrong = lines.where(present).withColumn("expected_line_total", expected).where(
+        F.col("line_total") != F.col("expected_line_total"))
+    return wrong.distinct().select("sales_order_detail_id", "modified_date", "line_total",
+                                   "expected_line_total")
 
 
 def order_totals_check(spark: SparkSession, src_dir: str) -> DataFrame:
