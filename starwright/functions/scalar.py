@@ -128,3 +128,18 @@ def integer_mean(value: Column) -> Column:
 def null_default(value: Column, default: Column) -> Column:
     """``value``, or ``default`` when it is NULL."""
     return F.coalesce(value, default)
+
+
+def row_uuid() -> Column:
+    """A random row identifier (version 4 UUID text)."""
+    return F.expr("uuid()")
+
+
+def apply_defaults(df, defaults: dict):
+    """Replace NULLs (or add missing columns) with each column's default value."""
+    out = df
+    for name, value in defaults.items():
+        default = value if isinstance(value, Column) else F.lit(value)
+        out = out.withColumn(name, F.coalesce(F.col(name), default) if name in df.columns
+                             else default)
+    return out

@@ -162,3 +162,26 @@ def expand_rows(df: DataFrame, n: int, cap_col: str, out: str = "n") -> DataFram
     upper = F.least(F.lit(n), F.col(cap_col))
     return (df.where(upper >= 1)
             .withColumn(out, F.explode(F.sequence(F.lit(1), upper.cast("int")))))
+
+
+def assign_round_robin(df: DataFrame, order_cols: Sequence[str], pool: DataFrame,
+                       pool_order_cols: Sequence[str], pool_cols: Sequence[str]) -> DataFrame:
+    """Spread rows over a ranked pool: row ``n`` gets pool member ``(n - 1) % size + 1``.
+
+    Both sides are numbered with :func:`global_row_number` and matched by an
+    equi-join on the computed rank, so no pair of rows is ever enumerated.
+    """
+    size = pool.count()
+    if size == 0:
+        return df.limit(0).select(*df.columns, *[F.lit(None).alias(c) for c in pool_cols])
+    rows = global_row_number(df, order_cols, "_sw_n")
+    ranked = global_row_number(pool.select(*pool_order_cols, *[c for c in pool_cols
+                                                                if c not in pool_order_cols]),
+                               pool_order_cols, "_sw_rank")
+    rows = rows.withColumn("_sw_rank", F.pmod(F.col("_sw_n") - F.lit(1), F.lit(size)) + F.lit(1))
+    return rows.join(ranked.select("_sw_rank", *pool_cols), "_sw_rank").drop("_sw_rank", "_sw_n")
+
+
+def load_window(df: DataFrame, ts_col: str, lo, hi) -> DataFrame:
+    """Rows with ``lo < ts <= hi`` (half open, not ``between``)."""
+    return df.where((F.col(ts_col) > F.lit(lo)) & (F.col(ts_col) <= F.lit(hi)))

@@ -144,3 +144,13 @@ def fail_on_violation(df: DataFrame, staging_table: str) -> DataFrame:
                 "stg_order_detail.order_qty has a fractional part"))).otherwise(c)
         cols.append(c.cast(df.schema[name].dataType).alias(name))
     return df.select(*cols)
+
+
+def sink_append(df: DataFrame, target: str, mapping: list[tuple[str, str]] | None = None,
+                partition_by: list[str] | None = None) -> None:
+    """Append rows to a Parquet table, renaming source columns to target columns."""
+    out = project_rename(df, mapping) if mapping else df
+    writer = out.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)

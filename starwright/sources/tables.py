@@ -57,3 +57,23 @@ class SourceTables:
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def read_jdbc(spark: SparkSession, url: str, table_or_query: str, *,
+              partition_column: str | None = None, lower: int | None = None,
+              upper: int | None = None, partitions: int | None = None,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a source table (or a parenthesised query) from a relational database.
+
+    With a numeric ``partition_column`` and its bounds the read is split into
+    ``partitions`` parallel range queries; filters on the result are pushed
+    into the database's WHERE clause.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table_or_query)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper)
+                  .option("numPartitions", partitions or 8))
+    return reader.load()

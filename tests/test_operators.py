@@ -54,3 +54,50 @@ def test_conditional_split_first_match_wins(spark):
                             "other").collect()
     assert {r["x"]: r["route"] for r in out} == {1: "small", 5: "small", 10: "even",
                                                   None: "other"}
+
+
+def test_expand_rows_caps_and_skips(spark):
+    from starwright.operators.relational import expand_rows
+    df = spark.createDataFrame([(1, 3), (2, 20), (3, 0), (4, -2)], "id int, cap int")
+    got = sorted((r["id"], r["n"]) for r in expand_rows(df, 16, "cap").collect())
+    assert got == [(1, 1), (1, 2), (1, 3)] + [(2, j) for j in range(1, 17)]
+
+
+def test_round_robin_assignment(spark):
+    from starwright.operators.relational import assign_round_robin
+    rows = spark.createDataFrame([(i,) for i in range(1, 11)], "n bigint")
+    pool = spark.createDataFrame([(30,), (10,), (20,)], "customer_id bigint")
+    got = {r["n"]: r["customer_id"] for r in
+           assign_round_robin(rows, ["n"], pool, ["customer_id"], ["customer_id"]).collect()}
+    assert got == {1: 10, 2: 20, 3: 30, 4: 10, 5: 20, 6: 30, 7: 10, 8: 20, 9: 30, 10: 10}
+
+
+def test_row_uuid_format_and_uniqueness(spark):
+    from starwright.functions.scalar import row_uuid
+    ids = [r[0] for r in spark.range(2000).select(row_uuid()).collect()]
+    assert len(set(ids)) == 2000
+    assert all(len(i) == 36 and i[14] == "4" for i in ids)
+
+
+def test_apply_defaults(spark):
+    from starwright.functions.scalar import apply_defaults
+    df = spark.createDataFrame([(1, None), (2, "x")], "id int, v string")
+    out = {r["id"]: (r["v"], r["w"]) for r in apply_defaults(df, {"v": "-", "w": 0}).collect()}
+    assert out == {1: ("-", 0), 2: ("x", 0)}
+
+
+def test_line_pricing_and_order_totals(spark):
+    from decimal import Decimal as Dec
+
+    from starwright.plans.sales import order_totals, price_lines, tiered_discount
+    lines = spark.createDataFrame(
+        [(j, 1, Dec("10.0000"), Dec(str(j)), Dec("0")) for j in (1, 6, 11, 12)],
+        "pos int, order_id bigint, unit_price decimal(19,4), order_qty decimal(19,4), "
+        "unit_price_discount decimal(19,4)")
+    priced = price_lines(lines, tiered_discount(F.col("pos")))
+    got = {r["pos"]: (r["unit_price_discount"], r["line_total"]) for r in priced.collect()}
+    assert got == {1: (Dec("0.0000"), Dec("10.0000")), 6: (Dec("0.1000"), Dec("54.0000")),
+                   11: (Dec("0.2000"), Dec("88.0000")), 12: (Dec("0.1000"), Dec("108.0000"))}
+    totals = order_totals(priced, F.lit(Dec("0.076")), F.lit(Dec("3.03"))).first()
+    assert (totals["sub_total"], totals["tax_amt"], totals["freight"], totals["total_due"]) == (
+        Dec("260.0000"), Dec("19.7600"), Dec("3.0300"), Dec("282.7900"))
