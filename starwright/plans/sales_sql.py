@@ -434,3 +434,76 @@ RECONCILIATION_AFTER_EACH_RUN = (
     + _reconcile_ctes("recon_i", "src_report_i", "star_report_i")
     + _reconcile_ctes("recon_ii", "src_report_ii", "star_report_ii") + "\n"
     + _reconcile_select("recon_i", "I") + " UNION ALL " + _reconcile_select("recon_ii", "II"))
+
+
+def _run_series_ctes(times: list[str]) -> str:
+    """CTEs of consecutive load runs: run 1 initial, each later run from the previous one.
+
+    Run ``k`` stages rows modified after run ``k-1``'s job time (1900 for the
+    first run), merges both dimensions into run ``k-1``'s and resolves its
+    facts against run ``k``'s dimensions.
+    """
+    parts = [CALENDAR_CTE.strip(), OFFICE_CTE.strip(), DESCRIPTION_CTE.strip()]
+    facts = []
+    for k, hi in enumerate(times, start=1):
+        lo = W0 if k == 1 else times[k - 2]
+        parts.append(f"cb{k} AS ({_latest('shop_customer', 'customer_id', _window(lo, hi))})")
+        parts.append(f"cs{k} AS ({_customer_shape(f'cb{k}')})")
+        parts.append(f"pb{k} AS ({_latest('product', 'product_id', _window(lo, hi))})")
+        parts.append(f"ps{k} AS ({_product_shape(f'pb{k}')})")
+        if k == 1:
+            parts.append(f"""dimc1 AS (
+  SELECT row_number() OVER (ORDER BY customer_id) AS customer_key,
+         customer_id AS customer_alt_key, * EXCLUDE (customer_id) FROM cs1)""")
+            parts.append(f"""dimp1 AS (
+  SELECT row_number() OVER (ORDER BY product_id) AS product_key, product_id AS product_alt_key,
+         {_PRODUCT_COLS}, {hi} AS effective_start_date,
+         CAST(NULL AS TIMESTAMP) AS effective_end_date
+  FROM ps1)""")
+        else:
+            p = k - 1
+            parts.append(f"""dimc{k} AS (
+  SELECT d.customer_key, d.customer_alt_key,
+         {", ".join(f"CASE WHEN b.customer_id IS NOT NULL THEN b.{a} ELSE d.{a} END AS {a}"
+                    for a in _CUSTOMER_ATTRS)}
+  FROM dimc{p} d LEFT JOIN cs{k} b ON b.customer_id = d.customer_alt_key
+  UNION ALL
+  SELECT (SELECT coalesce(max(customer_key), 0) FROM dimc{p})
+           + row_number() OVER (ORDER BY b.customer_id), b.customer_id,
+         {", ".join(f"b.{a}" for a in _CUSTOMER_ATTRS)}
+  FROM cs{k} b WHERE b.customer_id NOT IN (SELECT customer_alt_key FROM dimc{p}))""")
+            parts.append(f"""cls{k} AS (
+  SELECT b.*, CASE WHEN o.product_key IS NULL THEN 'New'
+                   WHEN {_CHANGED} THEN 'Changed'
+                   WHEN coalesce(b.sell_end_date, {W0}) <> coalesce(o.sell_end_date, {W0})
+                     THEN 'SellEndDateChanged'
+                   ELSE 'Unchanged' END AS change_type
+  FROM ps{k} b LEFT JOIN (SELECT * FROM dimp{p} WHERE effective_end_date IS NULL) o
+    ON o.product_alt_key = b.product_id)""")
+            parts.append(f"""dimp{k} AS (
+  SELECT d.product_key, d.product_alt_key, d.product_number, d.product_name, d.product_model,
+         d.category, d.sub_category, d.description, d.sell_start_date,
+         CASE WHEN c.change_type = 'SellEndDateChanged' THEN c.sell_end_date
+              ELSE d.sell_end_date END AS sell_end_date,
+         d.size, d.color, d.weight, d.cost, d.price, d.effective_start_date,
+         CASE WHEN c.change_type = 'Changed' AND d.effective_end_date IS NULL THEN {hi}
+              ELSE d.effective_end_date END AS effective_end_date
+  FROM dimp{p} d LEFT JOIN cls{k} c ON c.product_id = d.product_alt_key
+  UNION ALL
+  SELECT (SELECT coalesce(max(product_key), 0) FROM dimp{p})
+           + row_number() OVER (ORDER BY product_id),
+         product_id, {_PRODUCT_COLS}, {hi}, CAST(NULL AS TIMESTAMP)
+  FROM cls{k} WHERE change_type IN ('New', 'Changed'))""")
+        parts.append(_facts(str(k), lo, hi, f"dimc{k}", f"dimp{k}").strip())
+        facts.append(f"SELECT * FROM resolved{k}")
+    parts.append("resolved AS (" + " UNION ALL ".join(facts) + ")")
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+SERIES_TIMES = [f"TIMESTAMP '{y}-12-31 00:00:00'" for y in range(2019, 2026)] + [J2]
+
+FACTS_OF_YEARLY_RUN_SERIES = _run_series_ctes(SERIES_TIMES) + """
+SELECT sales_order_id, sales_order_detail_id, batch_month, batch_year, order_date_key,
+       ship_date_key, sub_total, freight, tax, total_amount, customer_key, product_key,
+       unit_price, quantity, discount, line_total
+FROM resolved WHERE reason IS NULL"""
