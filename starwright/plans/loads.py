@@ -40,11 +40,11 @@ class LoadValidationError(RuntimeError):
     """A validation failed, so the run published nothing."""
 
 
-def read_watermark(warehouse: Warehouse, initial_load: bool) -> dt.datetime:
+def read_watermark(warehouse: Warehouse, initial_load: bool, state=None) -> dt.datetime:
     """The extract's lower bound: 1900-01-01 on an initial load or empty state."""
     if initial_load:
         return SEED_WATERMARK
-    return warehouse.state().watermark
+    return (state or warehouse.state()).watermark
 
 
 def run_log_message(initial_load: bool, watermark: dt.datetime) -> str:
@@ -91,7 +91,7 @@ def load_run(spark: SparkSession, warehouse: Warehouse, sources: SourceTables, *
     """
     job_time = job_time or dt.datetime.now().replace(microsecond=0)
     state = warehouse.state()
-    watermark = read_watermark(warehouse, initial_load)
+    watermark = read_watermark(warehouse, initial_load, state)
     if not initial_load and job_time < state.watermark:
         raise LoadRefused(f"job time {job_time} is earlier than the watermark "
                           f"{state.watermark}")
@@ -104,7 +104,8 @@ def load_run(spark: SparkSession, warehouse: Warehouse, sources: SourceTables, *
         if stop_after == step:
             raise LoadStopped(f"stopped after {step}")
 
-    warehouse.ensure_calendar()
+    if not state.commits:
+        warehouse.ensure_calendar()  # later runs find it built by the first run or a reset
     warehouse.write_run_log(run, run_log_message(initial_load, watermark))
     stage_sources(warehouse, sources, watermark, job_time)
     checkpoint("staging")
