@@ -264,10 +264,15 @@ class Warehouse:
 
         Dynamic partition overwrite replaces only this run's partitions, so a
         restarted run replaces its own partial output and nothing else.
-        Rows are sorted by order id inside each file, which keeps Parquet
-        row-group statistics tight for key-range pruning.
+        Rows are rebalanced on the batch year first: AQE splits a year larger
+        than the advisory partition size over several tasks and merges small
+        years, so each task writes a few large files instead of one file per
+        year it happens to hold.  Rows are sorted by order id inside each
+        file, which keeps Parquet row-group statistics tight for key-range
+        pruning.
         """
         (df.withColumn("load_run", F.lit(run))
+         .hint("rebalance", "batch_year")
          .sortWithinPartitions("batch_year", "sales_order_id", "sales_order_detail_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_year", "load_run").parquet(self.path("fact_sales")))
