@@ -99,6 +99,24 @@ def test_year_report_reads_only_its_partition(spark, sf_small):
     assert "PartitionFilters: [isnotnull(batch_year" in plan and "2025" in plan
 
 
+def test_fact_partitions_hold_few_sorted_files(spark, sf_small):
+    """Small years are merged before the write: one file per year and run, sorted by order id."""
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    root = two_run_warehouse(spark, sf_small).path("fact_sales")
+    partitions = [d for d in glob.glob(os.path.join(root, "batch_year=*", "load_run=*"))
+                  if os.path.isdir(d)]
+    assert partitions
+    for folder in partitions:
+        files = glob.glob(os.path.join(folder, "*.parquet"))
+        assert len(files) == 1, folder
+        ids = pq.read_table(files[0], columns=["sales_order_id"]).column(0).to_pylist()
+        assert ids == sorted(ids), folder
+
+
 def test_difference_explanation_covers_every_reconciled_difference(spark, sf_small):
     explained = jobs.report_difference_explain(spark, sf_small)
     per_metric = {r["metric"]: r["n"] for r in explained.select(
