@@ -22,18 +22,22 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
 
 
-@F.arrow_udf("long")
-def copy_key(texts: pa.Array) -> pa.Array:
+def copy_key(text: Column) -> Column:
     """The least hash among a text's four-word runs, which near copies mostly share."""
-    hasher, out = Hasher(), []
-    for block in blocks(texts):
-        data = LOWER[block.data]
-        starts, ends = runs(block, NOT_SPACE[data])
-        hashes, bounds = hasher.ranges(hasher.prefix(data), starts, ends), block.per_text(starts)
-        for lo, hi in zip(bounds, bounds[1:]):
-            grams = chain(hashes[lo:hi], min(4, max(hi - lo, 1)))
-            out.append(int(grams.min().astype(np.int64)) if len(grams) else 0)
-    return pa.array(out, pa.int64())
+
+    @F.arrow_udf("long")
+    def least(texts: pa.Array) -> pa.Array:
+        hasher, out = Hasher(), []
+        for block in blocks(texts):
+            data = LOWER[block.data]
+            starts, ends = runs(block, NOT_SPACE[data])
+            hashes, bounds = hasher.ranges(hasher.prefix(data), starts, ends), block.per_text(starts)
+            for lo, hi in zip(bounds, bounds[1:]):
+                grams = chain(hashes[lo:hi], min(4, max(hi - lo, 1)))
+                out.append(int(grams.min().astype(np.int64)) if len(grams) else 0)
+        return pa.array(out, pa.int64())
+
+    return least(text)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
@@ -48,4 +52,4 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) ->
               .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(limit))
     return (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
-            .withColumn("copy", copy_key("text")).dropDuplicates(["copy", "label"]).drop("copy"))
+            .withColumn("copy", copy_key(F.col("text"))).dropDuplicates(["copy", "label"]).drop("copy"))
