@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Edges that one task holds between two passes.
+TASK_EDGES = 500_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the least node reachable) for every node of ``edges(a, b)``.
 
@@ -14,29 +18,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     partial minimum and an equi-join, so a node with very many neighbours is not gathered in
     one place.  Self-loops and repeated edges do no harm.
     """
-    edges = _oriented(edges.select("a", "b")).checkpoint()
+    edges = (edges.where("a <> b")
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint())
     mark = _fingerprint(edges)
-    while True:
+    while mark[0]:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = _oriented(both.where("b > a").join(least, "a")
-                          .select(F.col("b").alias("a"), F.col("least").alias("b")))
-        # After orientation a > b, so the least of a node's smaller neighbours is its minimum.
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        # Now a > b everywhere, so the least of a node's smaller neighbours is its minimum.
         down = large.groupBy("a").agg(F.min("b").alias("least"))
-        edges = _oriented(large.join(down, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                          .unionAll(down.select("a", F.col("least").alias("b")))).checkpoint()
+        edges = (large.join(down, "a").select(F.explode(F.array(
+                    F.struct(F.col("b").alias("a"), F.col("least").alias("b")),
+                    F.struct(F.col("a"), F.col("least").alias("b")))).alias("e")).select("e.*")
+                 .where("a <> b").distinct().coalesce(mark[0] // TASK_EDGES + 1).checkpoint())
         new = _fingerprint(edges)
         if new == mark:
             break
         mark = new
-    return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            .unionAll(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
-
-
-def _oriented(edges: DataFrame) -> DataFrame:
-    """Distinct edges with the larger node first; loops go."""
-    return (edges.where("a <> b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    return edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("component")),
+        F.struct(F.col("b").alias("node"), F.col("b").alias("component")))).alias("e")).select("e.*").distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

@@ -146,55 +146,53 @@ def near_groups(docs: DataFrame) -> DataFrame:
     sketches = docs.mapInArrow(
         _sketches, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
     classes = (sketches.where("n_shingles > 0").groupBy("set_a", "set_b")
-               .agg(F.min("doc_id").alias("node")))
-    nodes = sketches.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
-    spread = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")).distinct()
-    shared = spread.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = spread.join(shared.select("band"), "band").checkpoint()
-    sets = (docs.join(buckets.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
-            .mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]).checkpoint())
-
-    hubs = buckets.groupBy("band").agg(F.min("node").alias("hub"))
-    pairs = _pairs(buckets.join(hubs, "band"))
-    tried = pairs = pairs.checkpoint()
-    links = _linked(pairs, sets).checkpoint()
-    labels = connected_components(links).checkpoint()
+               .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+    spread = classes.select("node", F.explode("bands").alias("band"))
+    shared = spread.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    buckets = spread.join(shared, "band").select("band", "node", F.col("node").alias("component")).checkpoint()
+    sets = (docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            .mapInArrow(_sets, "doc_id long, shingles binary").checkpoint())
     turn = 0
     while True:
-        turn += 1
-        placed = buckets.join(labels, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component"))
-        # The order of hubs differs by bucket and pass, so a class meets many partners.
-        hubs = (placed.groupBy("band")
-                .agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", "band", F.lit(turn)))
-                     .alias("h"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-                .where("lo < hi").select("band", F.col("h.node").alias("hub"),
-                                         F.col("h.component").alias("hub_component")))
-        pairs = _pairs(placed.join(hubs, "band").where("component <> hub_component"))
-        pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
-        new = _linked(pairs, sets).checkpoint()
-        if new.isEmpty():
+        links = _linked(_hub_pairs(buckets, turn), sets).checkpoint()
+        if links.isEmpty():
             break
-        tried, links = tried.unionAll(pairs), links.unionAll(new)
-        labels = connected_components(links).checkpoint()
+        merged = connected_components(links).select(
+            F.col("component").alias("new"), F.col("node").alias("component"))
+        buckets = buckets.join(merged, "component", "left").select(
+            "band", "node", F.coalesce("new", "component").alias("component")).checkpoint()
+        turn += 1
 
+    groups = classes.select("set_a", "set_b", "node").join(
+        buckets.select("node", "component").distinct(), "node", "left")
     return (sketches.select("doc_id", "n_shingles", "set_a", "set_b")
-            .join(classes.join(labels, "node", "left"), ["set_a", "set_b"], "left")
+            .join(groups, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id"))
                     .otherwise(F.coalesce("component", "node")).alias("component_id")))
 
 
-def _pairs(met: DataFrame) -> DataFrame:
-    """Distinct unordered pairs of a node and its hub."""
-    return (met.where("node <> hub")
-            .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct())
+def _hub_pairs(buckets: DataFrame, turn: int) -> DataFrame:
+    """Each class with the hub of its bucket, where they are not yet in one component.
+
+    At first the hub is the least class.  Later its choice differs by bucket and turn, so a
+    class meets many partners.
+    """
+    order = F.xxhash64("node", "band", F.lit(turn)) if turn else F.col("node")
+    hubs = (buckets.groupBy("band")
+            .agg(F.min_by("node", order).alias("b"), F.min_by("component", order).alias("to"),
+                 F.min("component").alias("lo"), F.max("component").alias("hi"))
+            .where("lo < hi").drop("lo", "hi"))
+    return (buckets.join(hubs, "band").where("component <> to")
+            .select(F.col("node").alias("a"), "b", "component", "to").distinct())
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The components ``a`` and ``b`` of the pairs whose sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    return (pairs.join(left, "a").join(right, "b")
+            .select(F.col("component").alias("a"), F.col("to").alias("b"), "left", "right")
             .mapInArrow(_confirmed, "a long, b long"))
 
 
