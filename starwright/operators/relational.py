@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.session import shared_dir
+
 _BUCKET = "_sw_bucket"
 _LOCAL = "_sw_local"
 _START = "_sw_start"
@@ -43,14 +45,20 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], out: str,
     bucket) are combined in a single place, so the work scales with the
     cluster.  The order columns should be unique; ties are numbered in an
     arbitrary order.
+
+    Spark draws range bounds from a sample, and anew for each run of a plan.
+    The ranged rows are therefore checkpointed, so that sizes and positions
+    come from the same buckets and everything upstream runs once.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_first() for c in order_cols]
     ranged = (df.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
               .withColumn(_BUCKET, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+                          - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+              .checkpoint())
     sizes = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_sw_size"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(_BUCKET, F.coalesce(F.sum("_sw_size").over(before),
