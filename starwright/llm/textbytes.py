@@ -100,7 +100,7 @@ class Hasher:
     def prefix(self, data: np.ndarray) -> np.ndarray:
         """Prefix sums from which :meth:`ranges` reads the hash of any range."""
         if len(self._powers) <= len(data):
-            size = max(BLOCK_BYTES, len(data)) + 1
+            size = 2 << len(data).bit_length()
             for name, base in (("_powers", _BASE), ("_inverses", _INVERSE)):
                 steps = np.full(size, base, dtype=np.uint64)
                 steps[0] = 1
