@@ -72,6 +72,27 @@ def check_foreign_keys(references: Sequence[tuple[str, DataFrame, str, DataFrame
                        for name, c, cc, p, pc in references])
 
 
+def star_key_problems(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                      calendar: DataFrame) -> dict[str, int]:
+    """Broken keys of a star by name, with their number; empty when all is well.
+
+    Dimension keys must be present and unique, and each fact key must have its dimension row.
+    """
+    dimensions = {"customer_key": dim_customer, "product_key": dim_product}
+    checks = []
+    for key, dim in dimensions.items():
+        counts = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        checks.append(counts.where(F.col(key).isNull() | (F.col("n") > 1))
+                      .select(F.lit(f"repeated or NULL {key}").alias("problem")))
+    parents = [(key, dim.select(key)) for key, dim in dimensions.items()] + [
+        (key, calendar.select(F.col("date_key").alias(key))) for key in ("order_date_key", "ship_date_key")]
+    for key, parent in parents:
+        checks.append(facts.groupBy(key).count().join(parent, key, "left_anti")
+                      .select(F.lit(f"fact {key} without its row").alias("problem")))
+    return {r["problem"]: r["n"] for r in _union_all(checks).groupBy("problem")
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def text_limit_violations(df: DataFrame, table: str,
                           limits: dict[str, int] | None = None) -> DataFrame:
     """Texts longer than their limit (characters), one row per distinct breach."""

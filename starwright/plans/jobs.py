@@ -28,7 +28,7 @@ from starwright.plans.scenario import (LANGUAGE, RUN_I_SEQ, RUN_I_TIME, RUN_II_S
 from starwright.sources import extracts as X
 from starwright.sources.schemas import (STAGING_SCHEMAS, WAREHOUSE_SCHEMAS)
 from starwright.sources.tables import SourceTables, read_source
-from starwright.sources.warehouse import Warehouse, run_name
+from starwright.sources.warehouse import Warehouse
 
 # ------------------------------------------------------------------- helpers
 
@@ -201,7 +201,7 @@ def line_balance_check(spark: SparkSession, src_dir: str) -> DataFrame:
             headers.where((F.col("order_date") > F.lit(since))
                           & (F.col("order_date") <= F.lit(until)))
             .select(F.col("sales_order_id").alias("order_id")), "order_id", "left_semi")
-        run = run_name(seq)
+        run = warehouse.as_of(seq).state().current_run()
         staged_n = lines.agg(F.count(F.lit(1)).alias("staged_lines"))
         windowed_n = windowed.agg(F.count(F.lit(1)).alias("windowed_lines"))
         loaded_n = warehouse.fact_sales([run]).agg(F.count(F.lit(1)).alias("loaded"))
@@ -450,10 +450,10 @@ def sales_report_source(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def order_category_rows(spark: SparkSession, src_dir: str) -> DataFrame:
-    """The order x category grain behind the star report."""
+    """The order x category grain behind the star report, with whole-order totals."""
     w = two_run_warehouse(spark, src_dir)
-    return R.order_category_rows(w.fact_sales(), w.dim_customer(), w.dim_product(),
-                                 w.calendar())
+    return R.with_whole_order_total(R.order_category_rows(
+        w.fact_sales(), w.dim_customer(), w.dim_product(), w.calendar()))
 
 
 def sales_report_star_year(spark: SparkSession, src_dir: str, year: int = 2025) -> DataFrame:
@@ -636,22 +636,6 @@ def reset_warehouse(spark: SparkSession, src_dir: str) -> DataFrame:
     return _row_counts(warehouse)
 
 
-def create_warehouse_tables(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Columns, types and nullability of the freshly created, empty tables."""
-    del src_dir
-    warehouse = fresh_warehouse(spark, "create")
-    warehouse.create_tables()
-    rows = []
-    declared = {**STAGING_SCHEMAS, **WAREHOUSE_SCHEMAS}
-    present = warehouse.table_schemas()
-    for table, schema_ in declared.items():
-        if table not in present:
-            raise L.LoadValidationError(f"table {table} was not created")
-        for f in schema_.fields:
-            rows.append((table, f.name, f.dataType.simpleString(), f.nullable))
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, data_type string, nullable boolean")
-
 # ------------------------------------------------------------------- staging
 
 

@@ -11,12 +11,14 @@ partial output; see :mod:`starwright.sources.warehouse`.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators import dimensions as D
 from starwright.operators import facts as FX
+from starwright.operators.quality import star_key_problems
 from starwright.operators.relational import latest_versions
 from starwright.sources.extracts import fail_on_violation, staging_extracts
 from starwright.sources.schemas import (DIM_CUSTOMER_LIMITS, DIM_CUSTOMER_SCHEMA,
@@ -96,7 +98,8 @@ def load_run(spark: SparkSession, warehouse: Warehouse, sources: SourceTables, *
         raise LoadRefused(f"job time {job_time} is earlier than the watermark "
                           f"{state.watermark}")
     seq = state.next_seq
-    run = run_name(seq)
+    # The commit names the attempt, so nothing of a stopped one can come into view.
+    run = f"{run_name(seq)}-{uuid.uuid4().hex[:8]}"
     epoch = seq if (initial_load or state.epoch is None) else state.epoch
     prior_run = None if initial_load else state.current_run()
 
@@ -106,7 +109,7 @@ def load_run(spark: SparkSession, warehouse: Warehouse, sources: SourceTables, *
 
     if not state.commits:
         warehouse.ensure_calendar()  # later runs find it built by the first run or a reset
-    warehouse.write_run_log(run, run_log_message(initial_load, watermark))
+    warehouse.write_run_log(run_name(seq), run_log_message(initial_load, watermark))
     stage_sources(warehouse, sources, watermark, job_time)
     checkpoint("staging")
 
@@ -143,6 +146,10 @@ def load_run(spark: SparkSession, warehouse: Warehouse, sources: SourceTables, *
         checkpoint("facts")
     finally:
         resolved.unpersist()
+    problems = star_key_problems(warehouse.fact_sales([run]), warehouse.dim_customer(run),
+                                 warehouse.dim_product(run), warehouse.calendar())
+    if problems:
+        raise LoadValidationError(f"star keys are broken: {problems}")
 
     warehouse.commit(seq, last_successful_run=job_time, load_run=run, kind=KIND_LOAD,
                      initial_load=initial_load, watermark_read=watermark, epoch=epoch)

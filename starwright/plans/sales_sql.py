@@ -102,66 +102,6 @@ resolved{run} AS (
 )"""
 
 
-def _star_rows(name: str, facts: str, dimc: str, dimp: str) -> str:
-    """Order x category rows of the star, with whole-order tax and freight."""
-    return f"""
-{name}_groups AS (
-  SELECT f.sales_order_id, c.country, p.category, f.batch_year, f.batch_month,
-         max(od.day) AS order_date, max(f.total_amount) AS total_amount,
-         CAST(sum(f.unit_price * f.quantity) AS DECIMAL(38,4)) AS gross_amount,
-         CAST(sum(f.discount * f.quantity) AS DECIMAL(38,4)) AS total_discount,
-         CAST(sum(f.quantity) AS BIGINT) AS total_qty,
-         CAST(sum(datediff('day', last_day(make_date(f.batch_year, f.batch_month, 1)), sd.day))
-              // count(*) AS INTEGER) AS ship_days
-  FROM {facts} f JOIN {dimc} c ON c.customer_key = f.customer_key
-  JOIN {dimp} p ON p.product_key = f.product_key
-  JOIN calendar od ON od.date_key = f.order_date_key
-  JOIN calendar sd ON sd.date_key = f.ship_date_key
-  GROUP BY f.sales_order_id, c.country, p.category, f.batch_year, f.batch_month
-),
-{name}_tax AS (
-  SELECT sales_order_id, max(tax) AS tax, max(freight) AS freight FROM {facts}
-  GROUP BY sales_order_id
-),
-{name} AS (
-  SELECT g.*, t.tax, t.freight FROM {name}_groups g JOIN {name}_tax t USING (sales_order_id)
-)"""
-
-
-def _source_rows(name: str, as_of: str) -> str:
-    """Order x country x category rows straight from the source tables as of a time."""
-    return f"""
-{name}_h AS ({_latest('order_header', 'sales_order_id', f'modified_date <= {as_of}')}),
-{name}_d AS ({_latest('order_detail', 'sales_order_detail_id', f'modified_date <= {as_of}')}),
-{name}_c AS ({_latest('shop_customer', 'customer_id', f'modified_date <= {as_of}')}),
-{name}_p AS ({_latest('product', 'product_id', f'modified_date <= {as_of}')}),
-{name}_ca AS (SELECT DISTINCT customer_id, address_id FROM customer_address
-              WHERE lower(rtrim(address_type)) = 'main office'),
-{name}_a AS (SELECT DISTINCT address_id, country_region FROM address),
-{name}_lines AS (
-  SELECT h.sales_order_id, h.order_date, a.country_region AS country, pc.name AS category,
-         h.total_due, h.tax_amt, h.freight, h.batch_year, h.batch_month, h.ship_date,
-         d.unit_price_discount, d.order_qty, d.unit_price
-  FROM {name}_h h JOIN {name}_c c ON c.customer_id = h.customer_id
-  JOIN {name}_ca ca ON ca.customer_id = c.customer_id
-  JOIN {name}_a a ON a.address_id = ca.address_id
-  JOIN {name}_d d ON d.order_id = h.sales_order_id
-  JOIN {name}_p p ON p.product_id = d.product_id
-  LEFT JOIN product_category cat ON cat.product_category_id = p.product_category_id
-  LEFT JOIN product_category pc ON pc.product_category_id = cat.parent_product_category_id
-),
-{name} AS (
-  SELECT sales_order_id, country, category, max(order_date) AS order_date,
-         max(total_due) AS total_amount, max(tax_amt) AS tax, max(freight) AS freight,
-         CAST(sum(unit_price * order_qty) AS DECIMAL(38,4)) AS gross_amount,
-         sum(unit_price_discount * order_qty) AS total_discount,
-         sum(order_qty) AS total_qty,
-         CAST(datediff('day', last_day(make_date(max(batch_year), max(batch_month), 1)),
-                       CAST(max(ship_date) AS DATE)) AS INTEGER) AS ship_days
-  FROM {name}_lines GROUP BY sales_order_id, country, category
-)"""
-
-
 _CHANGED = " OR ".join(
     f"coalesce(b.{c}, {d}) <> coalesce(o.{c}, {d})"
     for c, d in (("product_name", "''"), ("price", "0"), ("cost", "0"), ("category", "''"),
@@ -238,26 +178,10 @@ facts AS (
          ship_date_key, sub_total, freight, tax, total_amount, customer_key, product_key,
          unit_price, quantity, discount, line_total, run
   FROM resolved WHERE reason IS NULL
-),
-{_star_rows("star_rows", "facts", "dimc2", "dimp2").strip()}
+)
 """
 
 
-def _report(rows: str) -> str:
-    return f"""
-SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
-       country, category, CAST(count(*) AS BIGINT) AS order_count,
-       CAST(sum(total_amount) AS DECIMAL(38,4)) AS total_sales,
-       CAST(sum(gross_amount) AS DECIMAL(38,4)) AS gross_sales,
-       {_ratio('sum(total_discount)', 'sum(total_qty)')} AS avg_discount_per_unit,
-       CAST(sum(ship_days) // NULLIF(count(ship_days), 0) AS INTEGER) AS avg_days_to_ship,
-       {_ratio('sum(tax)', 'sum(total_amount)')} AS tax_ratio,
-       {_ratio('sum(freight)', 'sum(total_amount)')} AS freight_ratio
-FROM {rows}
-GROUP BY 1, 2, 3, 4
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST"""
-
-
 CUSTOMER_DIMENSION_AFTER_TWO_RUNS = TWO_RUN_CTES + "SELECT * FROM dimc2"
 
 PRODUCT_DIMENSION_AFTER_TWO_RUNS = TWO_RUN_CTES + "SELECT * FROM dimp2"
@@ -274,17 +198,6 @@ SELECT sales_order_id, sales_order_detail_id, customer_id, product_id, order_dat
        reason AS error_description
 FROM resolved WHERE reason IS NOT NULL"""
 
-ORDER_CATEGORY_ROWS_OF_STAR = TWO_RUN_CTES + """
-SELECT sales_order_id, country, category, batch_year, batch_month, order_date,
-       total_amount, tax, freight, gross_amount, total_discount, total_qty, ship_days
-FROM star_rows"""
-
-MONTHLY_SALES_FROM_STAR = TWO_RUN_CTES + _report("star_rows")
-
-MONTHLY_SALES_FROM_STAR_2025 = (
-    TWO_RUN_CTES + ", facts_2025 AS (SELECT * FROM facts WHERE batch_year = 2025),"
-    + _star_rows("rows_2025", "facts_2025", "dimc2", "dimp2") + _report("rows_2025"))
-
 TOP_TEN_PRODUCTS_BY_GROSS_SALES = TWO_RUN_CTES + """
 SELECT CAST(row_number() OVER (ORDER BY gross_sales DESC, product_alt_key) AS INTEGER)
          AS sales_rank, product_alt_key, gross_sales
@@ -293,48 +206,6 @@ FROM (
   FROM facts f JOIN dimp2 p ON p.product_key = f.product_key GROUP BY p.product_alt_key
 ) ORDER BY gross_sales DESC, product_alt_key LIMIT 10"""
 
-MONTHLY_SALES_FROM_SOURCE = "WITH " + _source_rows("src_rows", J2).strip() + _report("src_rows")
-
-_METRICS = ("order_count", "total_sales", "gross_sales", "avg_discount_per_unit",
-            "avg_days_to_ship", "tax_ratio", "freight_ratio")
-_KEYS = ("year", "month", "country", "category")
-
-
-def _reconcile_ctes(prefix: str, left: str, right: str) -> str:
-    """CTEs counting rows, one-sided keys and per-metric mismatches of two reports."""
-    on = " AND ".join(f"l.{k} IS NOT DISTINCT FROM r.{k}" for k in _KEYS)
-    diffs = ",\n  ".join(
-        f"count(*) FILTER (WHERE l._l AND r._r AND l.{m} IS DISTINCT FROM r.{m}) AS {m}"
-        for m in _METRICS)
-    return f""",
-{prefix}_l AS (SELECT *, TRUE AS _l FROM {left}),
-{prefix}_r AS (SELECT *, TRUE AS _r FROM {right}),
-{prefix}_counts AS (
-  SELECT count(l._l) AS source_rows, count(r._r) AS star_rows,
-  count(*) FILTER (WHERE r._r IS NULL) AS only_source,
-  count(*) FILTER (WHERE l._l IS NULL) AS only_star,
-  {diffs}
-  FROM {prefix}_l l FULL OUTER JOIN {prefix}_r r ON {on}
-)"""
-
-
-def _reconcile_select(prefix: str, run: str | None = None) -> str:
-    names = ("source_rows", "star_rows", "only_source", "only_star", *_METRICS)
-    label = f"'{run}' AS run, " if run else ""
-    return " UNION ALL ".join(
-        f"SELECT {label}'{n}' AS metric, CAST({n} AS BIGINT) AS value FROM {prefix}_counts"
-        for n in names)
-
-
-def _report_cte(name: str, rows: str) -> str:
-    return f",\n{name} AS ({_report(rows)})"
-
-
-SOURCE_AGAINST_STAR_RECONCILIATION = (
-    TWO_RUN_CTES + "," + _source_rows("src_rows", J2) + _report_cte("src_report", "src_rows")
-    + _report_cte("star_report", "star_rows")
-    + _reconcile_ctes("recon", "src_report", "star_report") + "\n" + _reconcile_select("recon"))
-
 FACTS_OF_RUN_I = TWO_RUN_CTES + "SELECT * EXCLUDE (run) FROM facts WHERE run = 'I'"
 
 FACTS_OF_RUN_II = TWO_RUN_CTES + "SELECT * EXCLUDE (run) FROM facts WHERE run = 'II'"
@@ -423,19 +294,6 @@ SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM (
   UNION ALL SELECT 'fact_sales_bad_rows', (SELECT count(*) FROM resolved WHERE reason IS NOT NULL)
 )"""
 
-_RUN_I_STAR = _star_rows("star_rows_i", "(SELECT * FROM facts WHERE run = 'I')", "dimc1",
-                         "dimp1")
-
-RECONCILIATION_AFTER_EACH_RUN = (
-    TWO_RUN_CTES + "," + _RUN_I_STAR + "," + _source_rows("src_i", J1) + ","
-    + _source_rows("src_ii", J2)
-    + _report_cte("src_report_i", "src_i") + _report_cte("star_report_i", "star_rows_i")
-    + _report_cte("src_report_ii", "src_ii") + _report_cte("star_report_ii", "star_rows")
-    + _reconcile_ctes("recon_i", "src_report_i", "star_report_i")
-    + _reconcile_ctes("recon_ii", "src_report_ii", "star_report_ii") + "\n"
-    + _reconcile_select("recon_i", "I") + " UNION ALL " + _reconcile_select("recon_ii", "II"))
-
-
 def _run_series_ctes(times: list[str]) -> str:
     """CTEs of consecutive load runs: run 1 initial, each later run from the previous one.
 

@@ -117,6 +117,10 @@ def run_concurrently(calls) -> None:
             raise error
 
 
+class MissingTable(RuntimeError):
+    """A table that should exist cannot be read; it must not pass for an empty one."""
+
+
 class Warehouse:
     """A warehouse under one root folder (shared storage on a cluster)."""
 
@@ -135,11 +139,21 @@ class Warehouse:
 
     # ---------------------------------------------------------------- helpers
     def _read(self, path: str, schema_: T.StructType) -> DataFrame | None:
+        """The table at ``path``, or None where nothing was ever written."""
         try:
             return self.spark.read.schema(schema_).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
+    def _of_run(self, table: str, schema_: T.StructType, run: str) -> DataFrame:
+        """A table that every committed run writes; a missing folder is an error."""
+        df = self._read(self.path(table, f"load_run={run}"), schema_)
+        if df is None:
+            raise MissingTable(f"{table} of run {run} is missing")
+        return df
+
     def _empty(self, schema_: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema_)
 
@@ -192,19 +206,21 @@ class Warehouse:
 
     def calendar(self) -> DataFrame:
         df = self._read(self.path("dim_date"), DIM_DATE_SCHEMA)
-        return df if df is not None else self._empty(DIM_DATE_SCHEMA)
+        if df is None:
+            raise MissingTable("the calendar is missing; ensure_calendar builds it")
+        return df
 
     def dim_customer(self, run: str | None = None) -> DataFrame:
         run = run or self.state().current_run()
         if run is None:
             return self._empty(DIM_CUSTOMER_SCHEMA)
-        return self._partitioned("dim_customer", DIM_CUSTOMER_SCHEMA, [run])
+        return self._of_run("dim_customer", DIM_CUSTOMER_SCHEMA, run)
 
     def dim_product(self, run: str | None = None) -> DataFrame:
         run = run or self.state().current_run()
         if run is None:
             return self._empty(DIM_PRODUCT_SCHEMA)
-        return self._partitioned("dim_product", DIM_PRODUCT_SCHEMA, [run])
+        return self._of_run("dim_product", DIM_PRODUCT_SCHEMA, run)
 
     def fact_sales(self, runs: list[str] | None = None) -> DataFrame:
         """Visible facts; filter on ``batch_year`` to read only those partitions."""
@@ -262,8 +278,8 @@ class Warehouse:
     def write_facts(self, run: str, df: DataFrame) -> None:
         """Append a run's facts partitioned by batch year.
 
-        Dynamic partition overwrite replaces only this run's partitions, so a
-        restarted run replaces its own partial output and nothing else.
+        Each attempt of a run has a name of its own, so facts that a stopped
+        attempt wrote stay invisible, whatever batch years they had.
         Rows are rebalanced on the batch year first: AQE splits a year larger
         than the advisory partition size over several tasks and merges small
         years, so each task writes a few large files instead of one file per
@@ -276,23 +292,3 @@ class Warehouse:
          .sortWithinPartitions("batch_year", "sales_order_id", "sales_order_detail_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_year", "load_run").parquet(self.path("fact_sales")))
-
-    def create_tables(self) -> None:
-        """Create every staging and warehouse table, typed and empty."""
-        self.empty_staging()
-        for table, schema_ in (("dim_date", DIM_DATE_SCHEMA),):
-            self._empty(schema_).write.mode("overwrite").parquet(self.path(table))
-
-    def table_schemas(self) -> dict[str, T.StructType]:
-        """Logical schema of each table as its reader presents it."""
-        out = {table: self.staging(table).schema for table in STAGING_SCHEMAS}
-        out.update({
-            "dim_date": self.calendar().schema,
-            "dim_customer": self.dim_customer().schema,
-            "dim_product": self.dim_product().schema,
-            "fact_sales": self.fact_sales().schema,
-            "fact_sales_bad_rows": self.fact_sales_bad_rows().schema,
-            "watermark": WATERMARK_SCHEMA,
-            "run_log": self.run_log().schema,
-        })
-        return out

@@ -19,7 +19,6 @@ from starwright.plans.scenario import RUN_I_TIME, RUN_II_TIME, two_run_warehouse
 from starwright.sources import extracts as X
 from starwright.sources.schemas import SOURCE_SCHEMAS
 from starwright.sources.tables import SourceTables
-from starwright.sources.warehouse import run_name
 from starwright.streaming import dimensions as SD
 from starwright.streaming import facts as SF
 from starwright.streaming.jobs import stream_sales_report
@@ -69,7 +68,7 @@ def test_fact_stream_matches_run_ii(spark, sf_small):
                               warehouse.staging("stg_order_header"), warehouse.dim_customer(),
                               current_versions(warehouse.dim_product()), warehouse.calendar(),
                               f"{work}/out", f"{work}/ck", RUN_I_TIME, RUN_II_TIME)
-    run_ii = run_name(2)
+    run_ii = warehouse.state().current_run()
     assert _rows(SF.published_facts(spark, f"{work}/out")) == _rows(
         warehouse.fact_sales([run_ii]))
     reject_cols = ["sales_order_id", "sales_order_detail_id", "customer_id", "product_id",

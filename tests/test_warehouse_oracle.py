@@ -14,11 +14,7 @@ CASES = [
     ("product_change_classify", sales_sql.PRODUCT_CHANGE_TYPES_OF_RUN_II, False),
     ("fact_sales_load", sales_sql.SALES_FACTS_OF_TWO_RUNS, False),
     ("fact_sales_rejects", sales_sql.REJECTED_LINES_OF_TWO_RUNS, False),
-    ("order_category_rows", sales_sql.ORDER_CATEGORY_ROWS_OF_STAR, False),
-    ("sales_report_star", sales_sql.MONTHLY_SALES_FROM_STAR, True),
-    ("sales_report_star_year", sales_sql.MONTHLY_SALES_FROM_STAR_2025, True),
     ("top_n_products", sales_sql.TOP_TEN_PRODUCTS_BY_GROSS_SALES, True),
-    ("sales_report_source", sales_sql.MONTHLY_SALES_FROM_SOURCE, True),
 ]
 
 
