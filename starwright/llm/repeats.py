@@ -284,11 +284,15 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
                                     ("n_spans", pa.int64()), ("kept_sha256", pa.string())]))
 
 
-def remove_repeats(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Every document's size, the bytes removed as repeats, and a digest of what remains."""
-    docs = read(spark, src_dir, "documents").select("doc_id", "text")
+def remove_from(docs: DataFrame) -> DataFrame:
+    """What is left of each text without its later repeats: sizes, spans and a digest."""
     spans = (repeated_spans(docs).groupBy("doc_id")
              .agg(F.collect_list(F.shiftleft("start", 16) + F.col("length")).alias("spans")))
     cut = F.arrow_udf(_cut, "struct<n_bytes:long, n_removed:long, n_spans:long, kept_sha256:string>")
-    return (docs.join(spans, "doc_id", "left").select("doc_id", cut("text", "spans").alias("c"))
-            .select("doc_id", "c.*"))
+    return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
+            .select("doc_id", cut("text", "spans").alias("c")).select("doc_id", "c.*"))
+
+
+def remove_repeats(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every document's size, the bytes removed as repeats, and a digest of what remains."""
+    return remove_from(read(spark, src_dir, "documents"))
