@@ -199,6 +199,17 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, befo
                     yield length, order[lo + first:lo + last + 1]
 
 
+def _united(docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same bytes as spans that neither overlap nor touch within a document."""
+    order = np.lexsort((starts, docs))
+    docs, starts, ends = docs[order], starts[order], (starts + lengths)[order]
+    shift = np.cumsum(np.diff(docs, prepend=docs[0]) != 0) * (int(ends.max()) + 1)
+    reach = np.maximum.accumulate(ends + shift)
+    first = np.flatnonzero(np.append(True, (starts + shift)[1:] > reach[:-1]))
+    last = np.append(first[1:], len(docs)) - 1
+    return docs[first], starts[first], (reach - shift)[last] - starts[first]
+
+
 def _suffix_repeats(table: pa.Table) -> pa.Table:
     """Later occurrences of the maximal repeats among the different segments of a bucket."""
     docs, begins = (table.column(c).to_numpy() for c in ("doc_id", "start"))
@@ -228,7 +239,7 @@ def _suffix_repeats(table: pa.Table) -> pa.Table:
             first = np.lexsort((place, docs[who]))[0]
             later = (docs[who] != docs[who][first]) | (place != place[first])
             found.append((docs[who][later], place[later], np.full(later.sum(), length)))
-    docs, starts, lengths = ((np.concatenate(c) for c in zip(*found)) if found
+    docs, starts, lengths = (_united(*(np.concatenate(c) for c in zip(*found))) if found
                              else (np.zeros(0, np.int64),) * 3)
     return pa.table({"doc_id": pa.array(docs, pa.int64()), "start": pa.array(starts, pa.int64()),
                      "length": pa.array(lengths, pa.int64())})
@@ -273,9 +284,9 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         change = np.zeros(len(data) + 1, dtype=np.int64)
         if own.is_valid:
             packed = own.values.to_numpy(zero_copy_only=False)
-            start = np.minimum(packed >> 16, len(data))
+            start = np.minimum(packed >> 32, len(data))
             np.add.at(change, start, 1)
-            np.add.at(change, np.minimum(start + (packed & 0xFFFF), len(data)), -1)
+            np.add.at(change, np.minimum(start + (packed & 0xFFFFFFFF), len(data)), -1)
         gone = np.cumsum(change[:-1]) > 0
         out.append({"n_bytes": len(data), "n_removed": int(gone.sum()),
                     "n_spans": int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)),
@@ -287,7 +298,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def remove_from(docs: DataFrame) -> DataFrame:
     """What is left of each text without its later repeats: sizes, spans and a digest."""
     spans = (repeated_spans(docs).groupBy("doc_id")
-             .agg(F.collect_list(F.shiftleft("start", 16) + F.col("length")).alias("spans")))
+             .agg(F.collect_list(F.shiftleft("start", 32) + F.col("length")).alias("spans")))
     cut = F.arrow_udf(_cut, "struct<n_bytes:long, n_removed:long, n_spans:long, kept_sha256:string>")
     return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
             .select("doc_id", cut("text", "spans").alias("c")).select("doc_id", "c.*"))
