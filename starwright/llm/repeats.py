@@ -72,6 +72,16 @@ def _first_of_each(anchors, parts, docs, starts) -> tuple[np.ndarray, np.ndarray
     return order, new
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte: all lowest bytes first.  Small numbers then compress well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    """The numbers of :func:`_planes`."""
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def _dealt(n_buckets: int):
     """Segments packed by bucket.  Copies within a batch of documents are settled at once."""
     names = [c.split()[0] for c in _PARTS.split(", ")]
@@ -98,13 +108,13 @@ def _dealt(n_buckets: int):
                 bucket = (anchors % np.uint64(n_buckets)).astype(np.int64)
                 if settled:
                     bucket = docs % n_buckets
-                by = np.argsort(bucket, kind="stable")
+                by = np.lexsort((starts, docs, bucket))
                 edges = np.flatnonzero(np.diff(bucket[by], prepend=-1))
                 for lo, hi in zip(edges, np.append(edges[1:], len(by))):
                     own = by[lo:hi]
                     rows.append((int(bucket[own[0]]), b"" if settled else anchors[own].tobytes(),
-                                 b"" if settled else parts[own].tobytes(), docs[own].astype("<i8").tobytes(),
-                                 starts[own].astype("<u4").tobytes(), lengths[own].astype("<u2").tobytes()))
+                                 b"" if settled else parts[own].tobytes(), _planes(np.diff(docs[own], prepend=0)),
+                                 _planes(starts[own]), _planes(lengths[own])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))]
                 if rows else [pa.array([], pa.binary() if i else pa.int64()) for i in range(6)], names)
@@ -123,8 +133,8 @@ def _compare(table: pa.Table) -> pa.Table:
     """Repeated segments of a bucket, and those that differ from others at the same anchor."""
     settled, fresh = [], []
     for row in table.to_pylist():
-        columns = [np.frombuffer(row[name], dtype=kind) for name, kind in
-                   (("docs", "<i8"), ("starts", "<u4"), ("lengths", "<u2"))]
+        columns = [_numbers(row[name]) for name in ("docs", "starts", "lengths")]
+        columns[0] = np.cumsum(columns[0])
         if row["anchors"]:
             fresh.append([np.frombuffer(row["anchors"], np.uint64), np.frombuffer(row["segments"], np.uint64),
                           *columns])
