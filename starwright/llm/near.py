@@ -12,6 +12,8 @@ pass finds no further link.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -152,39 +154,58 @@ def near_groups(docs: DataFrame) -> DataFrame:
     buckets = spread.join(shared, "band").select("band", "node", F.col("node").alias("component")).checkpoint()
     sets = (docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
             .mapInArrow(_sets, "doc_id long, shingles binary").checkpoint())
-    turn = 0
-    while True:
-        links = _linked(_hub_pairs(buckets, turn), sets).checkpoint()
-        if links.isEmpty():
+    stars = None
+    for turn in count():
+        met = _with_hubs(buckets, turn).checkpoint()
+        links = _linked(_hub_pairs(met, turn), sets).checkpoint()
+        if turn:
+            # Its whole bucket has met the hub, which need not be compared again.
+            met = met.where("node <> b")
+        buckets = met.select("band", "node", "component")
+        if not links.isEmpty():
+            edges = links if stars is None else links.unionAll(stars.toDF("a", "b"))
+            stars = connected_components(edges)
+            buckets = buckets.drop("component").join(stars, "node", "left").select(
+                "band", "node", F.coalesce("component", "node").alias("component"))
+        elif turn:
             break
-        merged = connected_components(links).select(
-            F.col("component").alias("new"), F.col("node").alias("component"))
-        buckets = buckets.join(merged, "component", "left").select(
-            "band", "node", F.coalesce("new", "component").alias("component")).checkpoint()
-        turn += 1
-
-    groups = classes.select("set_a", "set_b", "node").join(
-        buckets.select("node", "component").distinct(), "node", "left")
+
+    groups = classes.select("set_a", "set_b", "node")
+    groups = (groups.withColumn("component", F.col("node")) if stars is None
+              else groups.join(stars, "node", "left"))
+    groups = groups.select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return (sketches.select("doc_id", "n_shingles", "set_a", "set_b")
             .join(groups, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-                    .otherwise(F.coalesce("component", "node")).alias("component_id")))
+                    .otherwise(F.col("component")).alias("component_id")))
 
 
-def _hub_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Each class with the hub of its bucket, where they are not yet in one component.
+def _with_hubs(buckets: DataFrame, turn: int) -> DataFrame:
+    """The buckets that still hold several components, each row with its hub ``b`` and that one's component.
 
-    At first the hub is the least class.  Later its choice differs by bucket and turn, so a
-    class meets many partners.
+    At first the hub is the least class.  Later its choice differs by bucket and turn.
     """
     order = F.xxhash64("node", "band", F.lit(turn)) if turn else F.col("node")
     hubs = (buckets.groupBy("band")
             .agg(F.min_by("node", order).alias("b"), F.min_by("component", order).alias("to"),
                  F.min("component").alias("lo"), F.max("component").alias("hi"))
             .where("lo < hi").drop("lo", "hi"))
-    return (buckets.join(hubs, "band").where("component <> to")
-            .select(F.col("node").alias("a"), "b", "component", "to").distinct())
+    return buckets.join(hubs, "band")
+
+
+def _hub_pairs(met: DataFrame, turn: int) -> DataFrame:
+    """Each class with the hubs of its buckets, where they are not yet in one component.
+
+    At first a class meets only the hub that shares most buckets with it.  That joins most of
+    a large group with one pair for each class.
+    """
+    pairs = (met.where("component <> to").groupBy(F.col("node").alias("a"), "b", "component", "to")
+             .agg(F.count(F.lit(1)).alias("shared")))
+    if turn:
+        return pairs.drop("shared")
+    best = F.max_by(F.struct("b", "component", "to"), F.struct("shared", -F.col("b")))
+    return pairs.groupBy("a").agg(best.alias("hub")).select("a", "hub.*")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
