@@ -22,15 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint())
     mark = _fingerprint(edges)
     while mark[0]:
+        tasks = mark[0] // TASK_EDGES + 1
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).coalesce(tasks)
         # Now a > b everywhere, so the least of a node's smaller neighbours is its minimum.
         down = large.groupBy("a").agg(F.min("b").alias("least"))
         edges = (large.join(down, "a").select(F.explode(F.array(
                     F.struct(F.col("b").alias("a"), F.col("least").alias("b")),
                     F.struct(F.col("a"), F.col("least").alias("b")))).alias("e")).select("e.*")
-                 .where("a <> b").distinct().coalesce(mark[0] // TASK_EDGES + 1).checkpoint())
+                 .where("a <> b").coalesce(tasks).distinct().coalesce(tasks).checkpoint())
         new = _fingerprint(edges)
         if new == mark:
             break
