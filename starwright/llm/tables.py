@@ -45,11 +45,14 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) ->
 
     ``limit`` bounds the broadcast ids, and so what the fit costs at any corpus size.
     Rows without an id or a label are left out, and most copies of a text with the same label,
-    since their words would count as independent evidence.
+    since their words would count as independent evidence.  The copy with the least id stays,
+    so that each run learns from the same rows.
     """
     picked = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", F.col(label).alias("label"))
               .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(limit))
     return (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
-            .withColumn("copy", copy_key(F.col("text"))).dropDuplicates(["copy", "label"]).drop("copy"))
+            .withColumn("copy", copy_key(F.col("text"))).groupBy("copy", "label")
+            .agg(F.min_by(F.struct("doc_id", "text"), F.struct("doc_id", "text")).alias("kept"))
+            .select("kept.*", "label"))
