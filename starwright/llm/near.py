@@ -12,6 +12,8 @@ pass finds no further link.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
@@ -31,6 +33,7 @@ BAND_BINS = 4
 #: Shingle hashes keep this many bits; the rest tells the documents of a block apart.
 _BITS = 56
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _bin_orders() -> np.ndarray:
@@ -138,6 +141,21 @@ def _confirmed(batches):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+@contextmanager
+def shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
+    """Removes the shuffle files of each query built and run here as soon as it has ended.
+
+    Otherwise they stay until the driver collects garbage, so many passes fill the disks.
+    Only for queries that run once, such as checkpoints.
+    """
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each document with an id.
 
@@ -149,6 +167,21 @@ def near_groups(docs: DataFrame) -> DataFrame:
         _sketches, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
     classes = (sketches.where("n_shingles > 0").groupBy("set_a", "set_b")
                .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+    with shuffles_removed_after_use(docs.sparkSession):
+        stars = _merged(docs, classes)
+    groups = classes.select("set_a", "set_b", "node")
+    groups = (groups.withColumn("component", F.col("node")) if stars is None
+              else groups.join(stars, "node", "left"))
+    groups = groups.select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
+    return (sketches.select("doc_id", "n_shingles", "set_a", "set_b")
+            .join(groups, ["set_a", "set_b"], "left")
+            .select("doc_id", "n_shingles",
+                    F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+                    .otherwise(F.col("component")).alias("component_id")))
+
+
+def _merged(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
+    """``node`` and ``component`` of the classes that link with another; None if none does."""
     spread = classes.select("node", F.explode("bands").alias("band"))
     shared = spread.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     buckets = spread.join(shared, "band").select("band", "node", F.col("node").alias("component")).checkpoint()
@@ -169,16 +202,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
                 "band", "node", F.coalesce("component", "node").alias("component"))
         elif turn:
             break
-
-    groups = classes.select("set_a", "set_b", "node")
-    groups = (groups.withColumn("component", F.col("node")) if stars is None
-              else groups.join(stars, "node", "left"))
-    groups = groups.select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
-    return (sketches.select("doc_id", "n_shingles", "set_a", "set_b")
-            .join(groups, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-                    .otherwise(F.col("component")).alias("component_id")))
+    return stars
 
 
 def _with_hubs(buckets: DataFrame, turn: int) -> DataFrame:
