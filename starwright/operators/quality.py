@@ -7,8 +7,9 @@ whose result lists the violations; an empty result means the rule holds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.relational import latest_versions
@@ -72,6 +73,42 @@ def check_foreign_keys(references: Sequence[tuple[str, DataFrame, str, DataFrame
                        for name, c, cc, p, pc in references])
 
 
+def star_key_checks(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                    calendar: DataFrame) -> DataFrame:
+    """``constraint_name``, ``rows_checked`` and ``violations`` of the eight keys of a star.
+
+    All rows of a repeated or partly NULL primary key violate it.  A fact violates a foreign
+    key whose value has no dimension row; a NULL date key is allowed.
+    """
+    primary = {"dim_customer": (dim_customer, ["customer_key"]),
+               "dim_product": (dim_product, ["product_key"]), "dim_date": (calendar, ["date_key"]),
+               "fact_sales": (facts, ["sales_order_id", "sales_order_detail_id"])}
+    foreign = {"customer_key": dim_customer.select("customer_key"),
+               "product_key": dim_product.select("product_key"),
+               "order_date_key": calendar.select(F.col("date_key").alias("order_date_key")),
+               "ship_date_key": calendar.select(F.col("date_key").alias("ship_date_key"))}
+
+    def totals(counts: DataFrame, name: str, broken: Column) -> DataFrame:
+        return counts.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows_checked"),
+            F.coalesce(F.sum(F.when(broken, F.col("n"))), F.lit(0)).alias("violations")
+        ).select(F.lit(name).alias("constraint_name"), "rows_checked", "violations")
+
+    checks = []
+    for table, (df, key) in primary.items():
+        has_null = reduce(Column.__or__, [F.col(k).isNull() for k in key])
+        checks.append(totals(df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), f"pk {table}",
+                             has_null | (F.col("n") > 1)))
+    for key, parent in foreign.items():
+        found = (facts.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                 .join(parent.distinct().withColumn("found", F.lit(True)), key, "left"))
+        broken = F.col("found").isNull()
+        if key.endswith("date_key"):
+            broken &= F.col(key).isNotNull()
+        checks.append(totals(found, f"fk {key}", broken))
+    return _union_all(checks)
+
+
 def star_key_problems(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                       calendar: DataFrame) -> dict[str, int]:
     """Broken keys of a star by name, with their number; empty when all is well.
