@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.relational import latest_versions, lookup, lookup_date_key
+from starwright.operators.relational import (latest_versions, load_window, lookup,
+                                             lookup_date_key)
 from starwright.sources.schemas import FACT_REJECTS_SCHEMA, FACT_SALES_SCHEMA
 
 REASON_CUSTOMER = "customer"
@@ -35,9 +36,7 @@ def windowed_lines(headers: DataFrame, lines: DataFrame, since: dt.datetime,
     line = latest_versions(lines, ["sales_order_detail_id"]).select(
         "sales_order_detail_id", F.col("order_id").alias("sales_order_id"), "product_id",
         "order_qty", "unit_price", "unit_price_discount", "line_total")
-    joined = line.join(h, "sales_order_id", "inner")
-    return joined.where((F.col("order_date") > F.lit(since))
-                        & (F.col("order_date") <= F.lit(until)))
+    return load_window(line.join(h, "sales_order_id", "inner"), "order_date", since, until)
 
 
 def resolve_lines(lines: DataFrame, dim_customer: DataFrame, open_products: DataFrame,

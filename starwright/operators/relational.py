@@ -96,28 +96,11 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per distinct value of ``cols`` (all columns by default)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def join_back_aggregate(df: DataFrame, keys: Sequence[str],
-                        aggs: dict[str, Column]) -> DataFrame:
-    """Attach per-key aggregates (computed from ``df`` itself) to each row."""
-    agg = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
-    return df.join(agg, list(keys), "left")
-
-
 def semi_join(df: DataFrame, other: DataFrame, on: Sequence[str] | Column) -> DataFrame:
     """Rows of ``df`` with at least one match in ``other`` (EXISTS / IN)."""
     return df.join(other, on, "left_semi")
 
 
-def anti_join(df: DataFrame, other: DataFrame, on: Sequence[str] | Column) -> DataFrame:
-    """Rows of ``df`` with no match in ``other`` (NOT EXISTS)."""
-    return df.join(other, on, "left_anti")
-
-
 def conditional_split(df: DataFrame, routes: Sequence[tuple[str, Column]],
                       default: str, out: str = "route") -> DataFrame:
     """Label each row with the first route whose condition holds, else ``default``.

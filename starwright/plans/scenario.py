@@ -65,8 +65,3 @@ def two_run_warehouse(spark: SparkSession, src_dir: str) -> Warehouse:
         run_two_runs(spark, warehouse, SourceTables.load(spark, src_dir))
         _BUILT[key] = warehouse.root
         return warehouse
-
-
-def after_run_i(warehouse: Warehouse) -> Warehouse:
-    """The same warehouse as it stood right after run I committed."""
-    return warehouse.as_of(RUN_I_SEQ)
