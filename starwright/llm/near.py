@@ -7,7 +7,8 @@ that short texts get full signatures too.  Bands of the signature are bucket key
 bucket every class is compared with one hub only, so the candidate pairs grow with the
 number of classes and not with the square of a bucket.  A pair links when the full shingle
 sets are similar enough.  Buckets that still hold several components get new hubs until a
-pass finds no further link.
+pass finds no further link.  The classes of those that are still mixed then meet on their
+rarest shingles, which finds every similar pair among them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ BAND_BINS = 4
 #: Shingle hashes keep this many bits; the rest tells the documents of a block apart.
 _BITS = 56
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Shingles are counted by this many of their lowest bits to tell common ones from rare ones.
+_SLOT_BITS = 20
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -141,6 +144,43 @@ def _confirmed(batches):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _slot_counts(batches):
+    """How many sets hold a shingle of each slot."""
+    counts = np.zeros(1 << _SLOT_BITS, dtype=np.int64)
+    for batch in batches:
+        for packed in batch.column("shingles"):
+            slots = np.frombuffer(packed.as_buffer(), dtype=np.uint64) & np.uint64(len(counts) - 1)
+            np.add.at(counts, slots.astype(np.int64), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _rarest(common):
+    """The rarest shingles of each set with their places ``at`` in an order that all sets share.
+
+    Two sets that are similar enough have one of these in common.
+    """
+    def rows(batches):
+        for batch in batches:
+            picked, places, sizes = [], [], []
+            for packed in batch.column("shingles"):
+                hashes = np.frombuffer(packed.as_buffer(), dtype=np.uint64)
+                seen = common.value[(hashes & np.uint64(len(common.value) - 1)).astype(np.int64)]
+                first = np.lexsort((hashes, seen))[:(100 - SIMILARITY) * len(hashes) // 100 + 1]
+                picked.append(hashes[first])
+                places.append(np.arange(len(first)))
+                sizes.append(len(hashes))
+            if not picked:
+                continue
+            owner = np.repeat(np.arange(len(picked)), [len(p) for p in picked])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(picked).view(np.int64)), batch.column("doc_id").take(pa.array(owner)),
+                 batch.column("component").take(pa.array(owner)),
+                 pa.array(np.array(sizes)[owner]), pa.array(np.concatenate(places))],
+                ["shingle", "node", "component", "n", "at"])
+    return rows
+
+
 @contextmanager
 def shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
     """Removes the shuffle files of each query built and run here as soon as it has ended.
@@ -202,7 +242,10 @@ def _merged(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
                 "band", "node", F.coalesce("component", "node").alias("component"))
         elif turn:
             break
-    return stars
+    links = _linked(_rare_pairs(buckets, sets), sets).checkpoint()
+    if links.isEmpty():
+        return stars
+    return connected_components(links if stars is None else links.unionAll(stars.toDF("a", "b")))
 
 
 def _with_hubs(buckets: DataFrame, turn: int) -> DataFrame:
@@ -232,6 +275,43 @@ def _hub_pairs(met: DataFrame, turn: int) -> DataFrame:
     return pairs.groupBy("a").agg(best.alias("hub")).select("a", "hub.*")
 
 
+def _rare_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs that can be similar enough among the classes of buckets with several components.
+
+    A pair shares one of the rarest shingles of both.  From the places of the first one that
+    they share follows how many they can share at most.  The shorter set has it among still
+    fewer, so the text of a template that many classes hold rarely brings them together.
+    """
+    spark = sets.sparkSession
+    mixed = (buckets.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+             .where("lo < hi").select("band"))
+    unsettled = (buckets.join(mixed, "band", "left_semi")
+                 .select(F.col("node").alias("doc_id"), "component").distinct())
+    common = np.zeros(1 << _SLOT_BITS, dtype=np.int64)
+    counted = (sets.mapInArrow(_slot_counts, "slot long, n long")
+               .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    common[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    rows = sets.join(unsettled, "doc_id").mapInArrow(
+        _rarest(spark.sparkContext.broadcast(common)),
+        "shingle long, node long, component long, n long, at long").withColumn(
+        "early", F.expr(f"{100 + SIMILARITY} * at <= {100 - SIMILARITY} * n")).checkpoint()
+    # Within a shingle, the classes of its largest component meet only those of the others.
+    largest = (rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("k"), F.max("early").alias("early"))
+               .groupBy("shingle").agg(F.max_by("component", F.struct("k", "component")).alias("largest"),
+                                       F.count(F.lit(1)).alias("components"), F.max("early").alias("early"))
+               .where("components > 1 AND early").select("shingle", "largest"))
+    rows = rows.join(largest, "shingle").checkpoint()
+    others = rows.where("component <> largest").drop("largest").toDF(
+        "shingle", "a", "component", "n_a", "at_a", "early_a")
+    rows = rows.select("shingle", "node", "component", "n", "at", "early", "largest").toDF(
+        "shingle", "b", "to", "n_b", "at_b", "early_b", "largest")
+    fits = F.expr("component <> to AND (to = largest OR a < b) "
+                  f"AND {100 + SIMILARITY} * least(n_a - at_a, n_b - at_b) >= {SIMILARITY} * (n_a + n_b)")
+    met = [one.join(other, (one["shingle"] == other["shingle"]) & fits).select("a", "b", "component", "to")
+           for one, other in ((others.where("early_a"), rows), (others.where("NOT early_a"), rows.where("early_b")))]
+    return met[0].unionAll(met[1]).distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The components ``a`` and ``b`` of the pairs whose sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))

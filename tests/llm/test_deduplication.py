@@ -64,7 +64,7 @@ def shingle_set(text):
     return {tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
 
 
-def test_near_groups(spark, texts):
+def near_groups_by_brute_force(texts):
     sets = {i: shingle_set(t) for i, t in texts}
     parent = {i: i for i in sets}
 
@@ -79,12 +79,28 @@ def test_near_groups(spark, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 parent[y] = x
-    want = sorted((i, len(sets[i]), root(i)) for i in ids)
+    return sorted((i, len(sets[i]), root(i)) for i in ids)
+
+
+def test_near_groups(spark, texts):
+    want = near_groups_by_brute_force(texts)
     got = near.near_groups(frame(spark, texts)).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(tuple, got)) == want
     assert near.near_groups(frame(spark, [])).count() == 0
 
 
+def test_near_copies_among_many_pages_of_one_template(spark):
+    """Pages about 0.78 alike fill the same buckets; ten of them have a copy just above 0.8."""
+    template = words(3, 350)
+    pages = [template + words(1000 + i, 49) for i in range(200)]
+    copies = [page[:365] + words(2000 + i, 34) for i, page in enumerate(pages[5:200:20])]
+    texts = [(i, " ".join(page)) for i, page in enumerate(pages + copies)]
+    want = near_groups_by_brute_force(texts)
+    assert sum(i != component for i, _, component in want) == 10
+    got = near.near_groups(frame(spark, texts)).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got)) == want
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
