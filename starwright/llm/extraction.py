@@ -44,12 +44,19 @@ _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
                  "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _PHRASE_HOLDERS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _NO_CONTENT = frozenset({"hr"})
+#: Tags that hold the article, whatever their class, id or role says.
+_HOLDERS = frozenset("html body main article".split())
 TEXT = "#"
 
 
 def _label(tag: str, attributes: str) -> str:
-    """A tag with the marking words of its class, id and role, such as ``div.ad``."""
-    words = {w for value in _NAMED.findall(attributes) for w in re.findall(r"[a-z]+", value.lower())}
+    """A tag with the marking words of its class, id and role, such as ``div.ad``.
+
+    Only whole names count: ``has-header`` and ``share-prices`` mark nothing.
+    """
+    if tag in _HOLDERS:
+        return tag
+    words = {w for value in _NAMED.findall(attributes) for w in value.strip("\"'").lower().split()}
     return ".".join([tag, *sorted(words & ASIDE_WORDS)])
 
 
@@ -157,24 +164,42 @@ def expression(node: list) -> str:
     return f"({text}){mark}" if mark else text
 
 
+def _place(path: tuple[str, ...]) -> int | None:
+    """0 for text inside the article, 1 for other text, None for text beside the article.
+
+    A marked block around ``main`` is part of the layout.  One around an ``article`` may be,
+    but may also hold comments, so that text only counts as other text.
+    """
+    inside = doubtful = marked = aside = False
+    for tag, *words in (label.split(".") for label in path):
+        if tag == "main":
+            inside, doubtful, marked, aside = True, False, False, False
+        elif tag == "article":
+            inside, doubtful, marked = True, doubtful or marked, False
+        else:
+            aside = aside or tag in ASIDE_TAGS
+            marked = marked or bool(words)
+    if aside or marked:
+        return None
+    return 0 if inside and not doubtful else 1
+
+
 def article_slots(wrapper: list) -> tuple[frozenset[str], frozenset[str]]:
     """Paths of the text slots that hold the article: inside ``article`` or ``main``, and others.
 
     Blocks beside the article are left out by their tag or marking words.
     """
-    found: list[tuple[str, ...]] = []
+    found: tuple[set[str], set[str]] = set(), set()
 
     def walk(node: list, path: tuple[str, ...]) -> None:
         for child in node[3]:
-            tag, *words = child[0].split(".")
-            if child[0] == TEXT:
-                found.append(path)
-            elif tag not in ASIDE_TAGS and not words:
+            if child[0] != TEXT:
                 walk(child, (*path, child[0]))
+            elif (place := _place(path)) is not None:
+                found[place].add("/".join(path))
 
     walk(wrapper, ())
-    inside = frozenset("/".join(path) for path in found if {"article", "main"} & set(path))
-    return inside, frozenset("/".join(path) for path in found) - inside
+    return frozenset(found[0]), frozenset(found[1])
 
 
 def extract(page: str, slots: frozenset[str]) -> str:

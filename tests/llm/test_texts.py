@@ -64,6 +64,19 @@ def test_wrappers_generalise_over_the_pages_of_a_host(spark):
     assert "(<p>#</p>)+(<div.share>#</div.share>)?(<ul>(<li>#</li>)+</ul>)?" in extraction.expression(wrapper)
 
 
+def test_marking_words_do_not_hide_the_article(spark):
+    pages = [
+        "<body class='home right-sidebar'><p>one</p></body>",
+        "<body><main class='has-header'><p>two</p></main></body>",
+        "<body><article id='share-prices' class='related'><p>three</p></article></body>",
+        "<div class='menu'><main><p>four</p><div class='ad big'>no</div></main></div><p>no</p>",
+        "<div class='widget'>no<article><p>five</p></article></div>",
+        "<article><p>six</p></article><div class='comments'><article>no</article></div>"]
+    rows = [(i, f"http://host{i}/", page) for i, page in enumerate(pages)]
+    got = extraction.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert [r.text for r in got.orderBy("page_id").collect()] == ["one", "two", "three", "four", "five", "six"]
+
+
 def test_quotes_lead_to_their_originals(spark):
     rows = [(1, 0, "a", "Where is it?\nI looked."), (1, 1, "b", "> where  is it?\n\nOn the table."),
             (1, 2, "a", "b wrote:\n> On the table.\n>> Where is it?\nThanks"), (1, 3, "c", "> never said\nHm"),
