@@ -5,8 +5,9 @@ over tags and text slots.  It starts as the token stream of one page and is alig
 page after another: where they differ, the part that only one of them has becomes optional,
 ``( ... )?``, and neighbours with the same tag become one repeated group, ``( ... )+``.  Tasks
 merge the pages they read and pass on one wrapper for each host, so a host with very many
-pages is never gathered.  The slots of the finished wrapper that belong to the article
-then say which texts of a page to keep.
+pages is never gathered.  With it go digests of the texts that all pages have in the same
+slot.  The slots of the finished wrapper that belong to the article then say which texts of a
+page to keep, except for those texts, which belong to the template.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +50,9 @@ _NO_CONTENT = frozenset({"hr"})
 #: Tags that hold the article, whatever their class, id or role says.
 _HOLDERS = frozenset("html body main article".split())
 TEXT = "#"
+#: So many different pages must repeat a text before it counts as template.  Two alone are
+#: often versions of one article.
+TEMPLATE_PAGES = 3
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -91,15 +97,27 @@ def text_slots(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
         yield tuple(path), number, page[at:]
 
 
+def block_texts(slots: Iterable[tuple[tuple[str, ...], int, str]]) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The plain text of each block that has any, with the labels of the blocks around it."""
+    for (_, path), parts in groupby(slots, key=lambda slot: (slot[1], slot[0])):
+        text = " ".join(html.unescape("".join(part[2] for part in parts)).split())
+        if text:
+            yield path, text
+
+
+def _digest(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
 # A wrapper node is [label, optional, repeated, children]; a text slot is labelled "#".
 
-def page_wrapper(page: str) -> list:
-    """The token stream of one page as a wrapper without optional parts."""
+def page_wrapper(slots: Iterable[tuple[tuple[str, ...], int, str]]) -> list:
+    """The token stream of one page, from its text slots, as a wrapper without optional parts."""
     root: list = ["page", False, False, []]
     last: tuple[str, ...] = ()
     nodes = [root]
     block = -1
-    for path, number, text in text_slots(page):
+    for path, number, text in slots:
         if not text.strip():
             continue
         same = 0
@@ -202,14 +220,18 @@ def article_slots(wrapper: list) -> tuple[frozenset[str], frozenset[str]]:
     return frozenset(found[0]), frozenset(found[1])
 
 
-def extract(page: str, slots: frozenset[str]) -> str:
-    """The texts of a page in the given slots, one paragraph for each block."""
-    blocks: dict[int, list[str]] = {}
-    for path, number, text in text_slots(page):
-        if "/".join(path) in slots:
-            blocks.setdefault(number, []).append(text)
-    texts = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
-    return "\n\n".join(text for text in texts if text)
+def extract(page: str, places: tuple[frozenset[str], frozenset[str]], template: frozenset[int]) -> str:
+    """The texts of a page in the slots of the article, one paragraph for each block.
+
+    A page without text there has its text in the other slots.
+    """
+    found: tuple[list[str], list[str]] = [], []
+    for path, text in block_texts(text_slots(page)):
+        slot = "/".join(path)
+        for slots, texts in zip(places, found):
+            if slot in slots and not (template and _digest(slot, text) in template):
+                texts.append(text)
+    return "\n\n".join(found[0] or found[1])
 
 
 def host_of(url: Column) -> Column:
@@ -218,28 +240,51 @@ def host_of(url: Column) -> Column:
 
 
 def _merged(batches):
-    """One wrapper for each host among the rows of a task."""
+    """One wrapper for each host among the rows of a task.
+
+    ``shared`` has the digests of the texts that all pages of the host repeat, and ``versions``
+    those of some different pages.  Text beside the article counts in neither, and a page
+    without other text does not count.
+    """
     known: dict[str, list] = {}
+    shared: dict[str, set[int]] = {}
+    versions: dict[str, set[int]] = {}
     seen: set[tuple[str, str]] = set()
     for batch in batches:
-        own = "wrapper" in batch.schema.names
-        for host, value in zip(batch.column("host").to_pylist(),
-                               batch.column("wrapper" if own else "html").to_pylist()):
-            wrapper = json.loads(value) if own else page_wrapper(value or "")
+        for row in batch.to_pylist():
+            host = row["host"]
+            if "wrapper" in row:
+                wrapper, texts, pages = json.loads(row["wrapper"]), set(row["shared"]), row["versions"]
+            else:
+                slots = list(text_slots(row["html"] or ""))
+                wrapper = page_wrapper(slots)
+                digests = [_digest("/".join(path), text) for path, text in block_texts(
+                    slot for slot in slots if _place(slot[0]) is not None)]
+                texts, pages = set(digests), [_digest(*map(str, digests))] if digests else []
+            if pages:
+                shared[host] = shared[host] & texts if host in shared else texts
+                versions[host] = set(sorted(versions.get(host, set()).union(pages))[:TEMPLATE_PAGES])
             shape = (host, json.dumps(wrapper))
             if shape not in seen:
                 seen.add(shape)
                 known[host] = align(known[host], wrapper) if host in known else wrapper
     yield pa.RecordBatch.from_arrays(
-        [pa.array(known, pa.string()), pa.array(map(json.dumps, known.values()), pa.string())],
-        ["host", "wrapper"])
+        [pa.array(known, pa.string()), pa.array(map(json.dumps, known.values()), pa.string()),
+         pa.array([sorted(shared.get(host, ())) for host in known], pa.list_(pa.int64())),
+         pa.array([sorted(versions.get(host, ())) for host in known], pa.list_(pa.int64()))],
+        ["host", "wrapper", "shared", "versions"])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` (nested JSON) for each host of ``pages(url, html)``."""
-    merged = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(
-        _merged, "host string, wrapper string")
-    return merged.repartition("host").mapInArrow(_merged, "host string, wrapper string")
+    """``host``, ``wrapper`` (nested JSON) and ``template`` for each host of ``pages(url, html)``.
+
+    ``template`` has the digests of the texts that belong to the template of the host.
+    """
+    columns = "host string, wrapper string, shared array<long>, versions array<long>"
+    merged = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(_merged, columns)
+    return merged.repartition("host").mapInArrow(_merged, columns).select(
+        "host", "wrapper", F.when(F.size("versions") >= TEMPLATE_PAGES, F.col("shared"))
+        .otherwise(F.array().cast("array<long>")).alias("template"))
 
 
 #: Wrappers up to this size together are sent to every task; larger sets are joined by host.
@@ -249,18 +294,17 @@ BROADCAST_BYTES = 32 << 20
 def extract_articles(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article ``text`` of every page; NULL html gives an empty text."""
     wrappers = infer_wrappers(pages).checkpoint()
-    size = wrappers.agg(F.sum(F.octet_length("wrapper"))).first()[0] or 0
+    size = wrappers.agg(F.sum(F.octet_length("wrapper") + 8 * F.size("template"))).first()[0] or 0
 
     @F.arrow_udf("string")
-    def article(htmls: pa.Array, wrapper: pa.Array) -> pa.Array:
-        slots = {w: article_slots(json.loads(w)) for w in wrapper.unique().to_pylist()}
-        # A page without text in an article block has its text in the other slots.
-        return pa.array([extract(page or "", slots[w][0]) or extract(page or "", slots[w][1])
-                         for page, w in zip(htmls.to_pylist(), wrapper.to_pylist())], pa.string())
+    def article(htmls: pa.Array, wrapper: pa.Array, template: pa.Array) -> pa.Array:
+        places = {w: article_slots(json.loads(w)) for w in wrapper.unique().to_pylist()}
+        return pa.array([extract(page or "", places[w], frozenset(texts)) for page, w, texts in zip(
+            htmls.to_pylist(), wrapper.to_pylist(), template.to_pylist())], pa.string())
 
     return (pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
             .join(F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers, "host", "left")
-            .select("page_id", "url", article("html", "wrapper").alias("text")))
+            .select("page_id", "url", article("html", "wrapper", "template").alias("text")))
 
 
 def extract_pages(spark: SparkSession, src_dir: str) -> DataFrame:

@@ -77,6 +77,18 @@ def test_marking_words_do_not_hide_the_article(spark):
     assert [r.text for r in got.orderBy("page_id").collect()] == ["one", "two", "three", "four", "five", "six"]
 
 
+def test_text_that_all_pages_of_a_host_repeat_is_template(spark):
+    page = "<article><div class='disclaimer'>No advice.</div><p>{}</p><p>Same end.</p></article>"
+    plain = "<div>Top bar</div><div>{}</div>"
+    rows = [(i, "http://a.b/", page.format(f"text {i}")) for i in range(3)]
+    rows += [(i, "http://c.d/", plain.format(f"text {i}")) for i in range(3, 6)]
+    # Copies of one page do not make its article a template, nor do pages without text.
+    rows += [(i, "http://e.f/", page.format("alone")) for i in range(6, 9)] + [(9, "http://a.b/", None)]
+    got = extraction.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert [r.text for r in got.orderBy("page_id").collect()] == [
+        *(f"text {i}" for i in range(6)), *["No advice.\n\nalone\n\nSame end."] * 3, ""]
+
+
 def test_quotes_lead_to_their_originals(spark):
     rows = [(1, 0, "a", "Where is it?\nI looked."), (1, 1, "b", "> where  is it?\n\nOn the table."),
             (1, 2, "a", "b wrote:\n> On the table.\n>> Where is it?\nThanks"), (1, 3, "c", "> never said\nHm"),
