@@ -19,6 +19,10 @@ from starwright.llm.toxicity import THRESHOLD, fit_on_corpus, toxicity
 from starwright.session import new_work_folder
 
 
+#: Words of the shingles by which near copies are compared.
+NEAR_COPY_WORDS = 5
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, src_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     model = fit_on_corpus(spark, docs, src_dir)
@@ -33,7 +37,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, src_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, src_dir: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the least id."""
-    dropped = near_groups(docs).where("doc_id <> component_id").select("doc_id")
+    dropped = near_groups(docs, NEAR_COPY_WORDS).where("doc_id <> component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

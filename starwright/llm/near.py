@@ -1,6 +1,6 @@
 """Near-duplicate groups by one-permutation hashing, banded buckets and star edges.
 
-Each document is the set of its distinct four-word shingles.  Documents with the same set
+Each document is the set of its distinct shingles of a few words.  Documents with the same set
 are one class from the start.  One hash of every shingle fills all bins of a signature; an
 empty bin copies a bin drawn from a random order of its own (optimal densification), so
 that short texts get full signatures too.  Bands of the signature are bucket keys.  In each
@@ -26,6 +26,7 @@ from starwright.llm.components import connected_components
 from starwright.llm.tables import NOT_SPACE, read
 from starwright.llm.textbytes import LOWER, Block, Hasher, blocks, chain, mix, runs
 
+#: Words of a shingle unless the caller asks for another length.
 SHINGLE_WORDS = 4
 #: Similarity from which documents link, in percent.
 SIMILARITY = 80
@@ -45,10 +46,10 @@ def _bin_orders() -> np.ndarray:
     return np.array([order.permutation(BINS) for _ in range(BINS)])
 
 
-def shingles(block: Block, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
+def shingles(block: Block, hasher: Hasher, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, and the bounds of each text in them.
 
-    A text with fewer than four words has one shingle, its whole sequence; one without
+    A text with fewer than ``length`` words has one shingle, its whole sequence; one without
     words has none.
     """
     data = LOWER[block.data]
@@ -57,10 +58,10 @@ def shingles(block: Block, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
     bounds = block.per_text(starts)
     count = np.diff(bounds)
     text = np.repeat(np.arange(len(block), dtype=np.uint64), count)
-    grams = chain(words, SHINGLE_WORDS)
-    whole = np.arange(len(grams)) + SHINGLE_WORDS <= np.repeat(bounds[1:], count)[:len(grams)]
+    grams = chain(words, length)
+    whole = np.arange(len(grams)) + length <= np.repeat(bounds[1:], count)[:len(grams)]
     keys = [(text[:len(grams)][whole] << np.uint64(_BITS)) | (grams[whole] >> np.uint64(64 - _BITS))]
-    for i in np.flatnonzero((count > 0) & (count < SHINGLE_WORDS)):
+    for i in np.flatnonzero((count > 0) & (count < length)):
         own = chain(words[bounds[i]:bounds[i + 1]], int(count[i])) ^ np.uint64(count[i])
         keys.append((own >> np.uint64(64 - _BITS)) | np.uint64(i << _BITS))
     keys = np.unique(np.concatenate(keys))
@@ -92,14 +93,14 @@ def signatures(hashes: np.ndarray, parts: np.ndarray, orders: np.ndarray) -> np.
     return table
 
 
-def _sketches(batches):
+def _sketches(batches, length):
     """Shingle count, set identity and band keys of each document."""
     hasher, orders = Hasher(), _bin_orders()
     number = np.arange(BINS // BAND_BINS, dtype=np.uint64)
     for batch in batches:
         counts, ids, bands = [], [], []
         for block in blocks(batch.column("text")):
-            hashes, parts = shingles(block, hasher)
+            hashes, parts = shingles(block, hasher, length)
             table = signatures(hashes, parts, orders)
             keys = np.zeros((len(block), len(number)), dtype=np.uint64)
             for i in range(BAND_BINS):
@@ -118,13 +119,13 @@ def _sketches(batches):
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
-def _sets(batches):
+def _sets(batches, length):
     """The full shingle set of each document, as packed sorted 64-bit hashes."""
     hasher = Hasher()
     for batch in batches:
         packed = []
         for block in blocks(batch.column("text")):
-            hashes, parts = shingles(block, hasher)
+            hashes, parts = shingles(block, hasher, length)
             packed += [hashes[lo:hi].tobytes() for lo, hi in zip(parts, parts[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())],
                                          ["doc_id", "shingles"])
@@ -196,19 +197,20 @@ def shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP, before)
 
 
-def near_groups(docs: DataFrame) -> DataFrame:
+def near_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each document with an id.
 
     Only ``doc_id`` and ``text`` are read; rows that repeat an id should repeat its text.
-    A document without words is a component of its own.
+    A document without words is a component of its own.  Shingles have ``length`` words.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     sketches = docs.mapInArrow(
-        _sketches, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
+        lambda batches: _sketches(batches, length),
+        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
     classes = (sketches.where("n_shingles > 0").groupBy("set_a", "set_b")
                .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     with shuffles_removed_after_use(docs.sparkSession):
-        stars = _merged(docs, classes)
+        stars = _merged(docs, classes, length)
     groups = classes.select("set_a", "set_b", "node")
     groups = (groups.withColumn("component", F.col("node")) if stars is None
               else groups.join(stars, "node", "left"))
@@ -220,13 +222,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
                     .otherwise(F.col("component")).alias("component_id")))
 
 
-def _merged(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
+def _merged(docs: DataFrame, classes: DataFrame, length: int) -> DataFrame | None:
     """``node`` and ``component`` of the classes that link with another; None if none does."""
     spread = classes.select("node", F.explode("bands").alias("band"))
     shared = spread.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     buckets = spread.join(shared, "band").select("band", "node", F.col("node").alias("component")).checkpoint()
     sets = (docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .mapInArrow(_sets, "doc_id long, shingles binary").checkpoint())
+            .mapInArrow(lambda batches: _sets(batches, length), "doc_id long, shingles binary").checkpoint())
     stars = None
     for turn in count():
         met = _with_hubs(buckets, turn).checkpoint()

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from starwright.llm import exact, near, repeats
 from starwright.llm.components import connected_components
 
@@ -101,6 +102,14 @@ def test_near_copies_among_many_pages_of_one_template(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_pipeline_compares_near_copies_by_five_words(spark):
+    text = words(4, 40)
+    # 33 of 41 four-word shingles are shared, but only 31 of 41 five-word shingles.
+    docs = frame(spark, [(1, " ".join(text)), (2, " ".join(text[:20] + ["other"] + text[21:]))])
+    assert {r.component_id for r in near.near_groups(docs).collect()} == {1}
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 2
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
