@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starwright.llm.textbytes import Block, blocks, mix
+from starwright.llm.textbytes import Block, blocks, distinct, mix
 
 #: Times that a text is cut: phrases of six bytes on average.
 LEVELS = 2
@@ -41,8 +41,9 @@ def _labels(names: np.ndarray, first: np.ndarray) -> np.ndarray:
         before = np.append(labels[:1], labels[:-1])
         before[first] = ~labels[first]
         differ = labels ^ before
-        bit = np.bitwise_count((differ & -differ) - np.uint64(1)).astype(np.uint64)
-        labels = bit * np.uint64(2) + (labels >> bit & np.uint64(1))
+        bit = np.bitwise_count((differ & -differ) - differ.dtype.type(1))
+        # From the first turn on, a label fits a byte.
+        labels = bit * np.uint8(2) + (labels >> bit & differ.dtype.type(1)).astype(np.uint8)
     return labels.astype(np.int8)
 
 
@@ -86,8 +87,8 @@ def _hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
                             np.array([0, right - left]) if len(block) == 1 else block.offsets)
         inside = (at >= lo - left) & (at < hi - left)
         text = np.searchsorted(block.offsets, at[inside] + left, "right") - 1
-        found.append(np.unique(text.astype(np.uint64) << np.uint64(32) | names[inside] >> np.uint64(32)))
-    keys = np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
+        found.append(distinct(text.astype(np.uint64) << np.uint64(32) | names[inside] >> np.uint64(32)))
+    keys = found[0] if len(found) == 1 else distinct(np.concatenate([*found, np.zeros(0, dtype=np.uint64)]))
     return keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.int64)
 
 
