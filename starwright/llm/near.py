@@ -3,19 +3,18 @@
 Each document is the set of its distinct shingles of a few words.  Documents with the same set
 are one class from the start.  One hash of every shingle fills all bins of a signature; an
 empty bin copies a bin drawn from a random order of its own (optimal densification), so
-that short texts get full signatures too.  Bands of the signature are bucket keys.  In each
-bucket every class is compared with one hub only, so the candidate pairs grow with the
-number of classes and not with the square of a bucket.  A pair links when the full shingle
-sets are similar enough.  Buckets that still hold several components get new hubs until a
-pass finds no further link.  The classes of those that are still mixed then meet on their
-rarest shingles, which finds every similar pair among them.
+that short texts get full signatures too.  Bands of the signature are bucket keys.  Every
+class is compared with one hub only, so the candidate pairs grow with the number of classes
+and not with the square of a bucket.  A pair links when the full shingle sets are similar
+enough.  That joins most of each group.  The classes of buckets that still hold several
+components then meet on their rarest shingles, which finds every similar pair among them:
+first with one hub for each shingle, then with all classes that are still apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.components import connected_components
 from starwright.llm.tables import NOT_SPACE, read
-from starwright.llm.textbytes import LOWER, Block, Hasher, blocks, chain, mix, runs
+from starwright.llm.textbytes import LOWER, Block, Hasher, blocks, chain, distinct, mix, runs
 
 #: Words of a shingle unless the caller asks for another length.
 SHINGLE_WORDS = 4
@@ -64,7 +63,7 @@ def shingles(block: Block, hasher: Hasher, length: int) -> tuple[np.ndarray, np.
     for i in np.flatnonzero((count > 0) & (count < length)):
         own = chain(words[bounds[i]:bounds[i + 1]], int(count[i])) ^ np.uint64(count[i])
         keys.append((own >> np.uint64(64 - _BITS)) | np.uint64(i << _BITS))
-    keys = np.unique(np.concatenate(keys))
+    keys = distinct(np.concatenate(keys))
     parts = np.searchsorted(keys, np.arange(len(block) + 1, dtype=np.uint64) << np.uint64(_BITS)) \
         if len(block) < 1 << (64 - _BITS) else np.append(
             np.searchsorted(keys, np.arange(len(block), dtype=np.uint64) << np.uint64(_BITS)), len(keys))
@@ -159,7 +158,8 @@ def _slot_counts(batches):
 def _rarest(common):
     """The rarest shingles of each set with their places ``at`` in an order that all sets share.
 
-    Two sets that are similar enough have one of these in common.
+    Two sets that are similar enough have one of these in common.  Shingles that no other set
+    has are left out, but count for the places.
     """
     def rows(batches):
         for batch in batches:
@@ -168,17 +168,17 @@ def _rarest(common):
                 hashes = np.frombuffer(packed.as_buffer(), dtype=np.uint64)
                 seen = common.value[(hashes & np.uint64(len(common.value) - 1)).astype(np.int64)]
                 first = np.lexsort((hashes, seen))[:(100 - SIMILARITY) * len(hashes) // 100 + 1]
-                picked.append(hashes[first])
-                places.append(np.arange(len(first)))
+                held = np.flatnonzero(seen[first] > 1)
+                picked.append(hashes[first[held]])
+                places.append(held)
                 sizes.append(len(hashes))
             if not picked:
                 continue
             owner = np.repeat(np.arange(len(picked)), [len(p) for p in picked])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(picked).view(np.int64)), batch.column("doc_id").take(pa.array(owner)),
-                 batch.column("component").take(pa.array(owner)),
                  pa.array(np.array(sizes)[owner]), pa.array(np.concatenate(places))],
-                ["shingle", "node", "component", "n", "at"])
+                ["shingle", "node", "n", "at"])
     return rows
 
 
@@ -225,101 +225,94 @@ def near_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
 def _merged(docs: DataFrame, classes: DataFrame, length: int) -> DataFrame | None:
     """``node`` and ``component`` of the classes that link with another; None if none does."""
     spread = classes.select("node", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    buckets = spread.join(shared, "band").select("band", "node", F.col("node").alias("component")).checkpoint()
+    hubs = (spread.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub"))
+            .where("n > 1").drop("n"))
+    buckets = spread.join(hubs, "band").checkpoint()
     sets = (docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
             .mapInArrow(lambda batches: _sets(batches, length), "doc_id long, shingles binary").checkpoint())
-    stars = None
-    for turn in count():
-        met = _with_hubs(buckets, turn).checkpoint()
-        links = _linked(_hub_pairs(met, turn), sets).checkpoint()
-        if turn:
-            # Its whole bucket has met the hub, which need not be compared again.
-            met = met.where("node <> b")
-        buckets = met.select("band", "node", "component")
-        if not links.isEmpty():
-            edges = links if stars is None else links.unionAll(stars.toDF("a", "b"))
-            stars = connected_components(edges)
-            buckets = buckets.drop("component").join(stars, "node", "left").select(
-                "band", "node", F.coalesce("component", "node").alias("component"))
-        elif turn:
-            break
-    links = _linked(_rare_pairs(buckets, sets), sets).checkpoint()
+    stars = _joined(None, _linked(_hub_pairs(buckets), sets))
+    rows = _rare_rows(_with_component(buckets, stars), sets)
+    for pairs in (_pairs_with_hubs, _pairs_apart):
+        stars = _joined(stars, _linked(pairs(_with_component(rows, stars)), sets))
+    return stars
+
+
+def _joined(stars: DataFrame | None, links: DataFrame) -> DataFrame | None:
+    """The components after some more links between classes."""
+    links = links.checkpoint()
     if links.isEmpty():
         return stars
     return connected_components(links if stars is None else links.unionAll(stars.toDF("a", "b")))
 
 
-def _with_hubs(buckets: DataFrame, turn: int) -> DataFrame:
-    """The buckets that still hold several components, each row with its hub ``b`` and that one's component.
-
-    At first the hub is the least class.  Later its choice differs by bucket and turn.
-    """
-    order = F.xxhash64("node", "band", F.lit(turn)) if turn else F.col("node")
-    hubs = (buckets.groupBy("band")
-            .agg(F.min_by("node", order).alias("b"), F.min_by("component", order).alias("to"),
-                 F.min("component").alias("lo"), F.max("component").alias("hi"))
-            .where("lo < hi").drop("lo", "hi"))
-    return buckets.join(hubs, "band")
-
+def _with_component(rows: DataFrame, stars: DataFrame | None) -> DataFrame:
+    if stars is None:
+        return rows.withColumn("component", F.col("node"))
+    return rows.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-def _hub_pairs(met: DataFrame, turn: int) -> DataFrame:
-    """Each class with the hubs of its buckets, where they are not yet in one component.
 
-    At first a class meets only the hub that shares most buckets with it.  That joins most of
-    a large group with one pair for each class.
-    """
-    pairs = (met.where("component <> to").groupBy(F.col("node").alias("a"), "b", "component", "to")
-             .agg(F.count(F.lit(1)).alias("shared")))
-    if turn:
-        return pairs.drop("shared")
-    best = F.max_by(F.struct("b", "component", "to"), F.struct("shared", -F.col("b")))
-    return pairs.groupBy("a").agg(best.alias("hub")).select("a", "hub.*")
+def _hub_pairs(buckets: DataFrame) -> DataFrame:
+    """Each class with the hub that shares most buckets with it; a bucket's hub is its least class."""
+    shared = buckets.where("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("shared"))
+    return shared.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("b"))
 
 
-def _rare_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs that can be similar enough among the classes of buckets with several components.
+def _rare_rows(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each class in a bucket that holds several components.
 
-    A pair shares one of the rarest shingles of both.  From the places of the first one that
-    they share follows how many they can share at most.  The shorter set has it among still
-    fewer, so the text of a template that many classes hold rarely brings them together.
+    A pair that is similar enough shares one of the rarest shingles of both.  ``early`` are those
+    by which a class finds the larger sets, which are still fewer.
     """
-    spark = sets.sparkSession
     mixed = (buckets.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("band"))
-    unsettled = (buckets.join(mixed, "band", "left_semi")
-                 .select(F.col("node").alias("doc_id"), "component").distinct())
+    unsettled = buckets.join(mixed, "band", "left_semi").select(F.col("node").alias("doc_id")).distinct()
     common = np.zeros(1 << _SLOT_BITS, dtype=np.int64)
     counted = (sets.mapInArrow(_slot_counts, "slot long, n long")
                .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
     common[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
-    rows = sets.join(unsettled, "doc_id").mapInArrow(
-        _rarest(spark.sparkContext.broadcast(common)),
-        "shingle long, node long, component long, n long, at long").withColumn(
-        "early", F.expr(f"{100 + SIMILARITY} * at <= {100 - SIMILARITY} * n")).checkpoint()
-    # Within a shingle, the classes of its largest component meet only those of the others.
+    return (sets.join(unsettled, "doc_id")
+            .mapInArrow(_rarest(sets.sparkSession.sparkContext.broadcast(common)),
+                        "shingle long, node long, n long, at long")
+            .withColumn("early", F.expr(f"{100 + SIMILARITY} * at <= {100 - SIMILARITY} * n")).checkpoint())
+
+
+#: Whether two sets can be similar enough if the first shingle that they share has these places.
+_FITS = (f"component <> to AND (early OR early_b) "
+         f"AND {100 + SIMILARITY} * least(n - at, n_b - at_b) >= {SIMILARITY} * (n + n_b)")
+
+
+def _pairs_with_hubs(rows: DataFrame) -> DataFrame:
+    """Each class with one hub for each of its rarest shingles, where they can be similar enough."""
+    hub = F.min_by(F.struct("node", "component", "n", "at", "early"), F.struct("at", "node"))
+    hubs = rows.groupBy("shingle").agg(hub.alias("hub")).select("shingle", F.col("hub.node").alias("b"), *(
+        F.col(f"hub.{name}").alias(new) for name, new in
+        (("component", "to"), ("n", "n_b"), ("at", "at_b"), ("early", "early_b"))))
+    return rows.join(hubs, "shingle").where(_FITS).select(F.col("node").alias("a"), "b").distinct()
+
+
+def _pairs_apart(rows: DataFrame) -> DataFrame:
+    """All pairs of classes in different components that can be similar enough.
+
+    Within a shingle, the classes of its largest component meet only those of the others.
+    """
     largest = (rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("k"), F.max("early").alias("early"))
                .groupBy("shingle").agg(F.max_by("component", F.struct("k", "component")).alias("largest"),
                                        F.count(F.lit(1)).alias("components"), F.max("early").alias("early"))
                .where("components > 1 AND early").select("shingle", "largest"))
     rows = rows.join(largest, "shingle").checkpoint()
-    others = rows.where("component <> largest").drop("largest").toDF(
-        "shingle", "a", "component", "n_a", "at_a", "early_a")
-    rows = rows.select("shingle", "node", "component", "n", "at", "early", "largest").toDF(
-        "shingle", "b", "to", "n_b", "at_b", "early_b", "largest")
-    fits = F.expr("component <> to AND (to = largest OR a < b) "
-                  f"AND {100 + SIMILARITY} * least(n_a - at_a, n_b - at_b) >= {SIMILARITY} * (n_a + n_b)")
-    met = [one.join(other, (one["shingle"] == other["shingle"]) & fits).select("a", "b", "component", "to")
-           for one, other in ((others.where("early_a"), rows), (others.where("NOT early_a"), rows.where("early_b")))]
-    return met[0].unionAll(met[1]).distinct()
+    others = rows.where("component <> largest").select(
+        "shingle", *(F.col(name).alias(new) for name, new in
+                     (("node", "b"), ("component", "to"), ("n", "n_b"), ("at", "at_b"), ("early", "early_b"))))
+    once = F.expr(f"(component = largest OR node < b) AND {_FITS}")
+    return rows.join(others, (rows["shingle"] == others["shingle"]) & once).select(
+        F.col("node").alias("a"), "b").distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The components ``a`` and ``b`` of the pairs whose sets are similar enough."""
+    """The pairs ``a`` and ``b`` whose sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select(F.col("component").alias("a"), F.col("to").alias("b"), "left", "right")
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
             .mapInArrow(_confirmed, "a long, b long"))
 
 
