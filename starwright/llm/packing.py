@@ -10,6 +10,7 @@ which leaves at most one sequence with padding.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -28,6 +29,11 @@ END_TOKEN = 1
 #: Word forms whose tokens a task remembers.
 KNOWN_WORDS = 2_000_000
 
+#: Texts and bytes that are tokenized at once, so that their words are looked up together.
+TEXTS, BYTES = 2048, 1 << 22
+#: New words that are joined by blanks and tokenized as one text.
+JOINED = 2000
+
 #: Blank and line feed always separate tokens of the vocabulary.
 _GAP = byte_set((10, 10), (32, 32))
 _LETTER = byte_set((97, 122))
@@ -52,6 +58,11 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._hasher = Hasher()
+        ending = json.loads(definition)["model"].get("end_of_word_suffix") or ""
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        if ending:
+            self._ends[[token for name, token in vocabulary.items() if name.endswith(ending)]] = True
         self._reset()
 
     def _reset(self) -> None:
@@ -59,21 +70,36 @@ class WordTokenizer:
         self._ids, self._used = np.zeros(1 << 16, dtype=np.uint32), 0
         self._at, self._length = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _split(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words in a row, and how many each has."""
+        # A word of letters is never cut and closes with an end-of-word token.  So such words can
+        # share one text, which costs less than a text for each.
+        if all(map(str.isalpha, words)):
+            texts = [" ".join(words[i:i + JOINED]) for i in range(0, len(words), JOINED)]
+            ids = np.array([i for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                            for i in e.ids], dtype=np.uint32)
+            lengths = np.diff(np.flatnonzero(self._ends[ids]), prepend=-1)
+            if len(lengths) == len(words):
+                return ids, lengths
         encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        total = int(lengths.sum())
-        while self._used + total > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        self._ids[self._used:self._used + total] = [i for ids in encoded for i in ids]
-        self._known.update(zip(hashes, range(len(self._at), len(self._at) + len(hashes))))
-        self._at = np.append(self._at, self._used + np.cumsum(lengths) - lengths)
-        self._length = np.append(self._length, lengths)
-        self._used += total
+        return (np.array([i for ids in encoded for i in ids], dtype=np.uint32),
+                np.fromiter(map(len, encoded), np.int64, len(encoded)))
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        for some in (np.flatnonzero(letters), np.flatnonzero(~letters)):
+            ids, lengths = self._split([words[i] for i in some])
+            while self._used + len(ids) > len(self._ids):
+                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+            self._ids[self._used:self._used + len(ids)] = ids
+            self._known.update(zip([hashes[i] for i in some], range(len(self._at), len(self._at) + len(some))))
+            self._at = np.append(self._at, self._used + np.cumsum(lengths) - lengths)
+            self._length = np.append(self._length, lengths)
+            self._used += len(ids)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; NULL has none."""
-        for block in blocks(texts):
+        for block in blocks(texts, BYTES, TEXTS):
             data = LOWER[block.data]
             raw = block.data.tobytes()
             whole = {}
@@ -86,15 +112,15 @@ class WordTokenizer:
             distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self._known) > KNOWN_WORDS:
                 self._reset()
-            rows = [self._known.get(h, -1) for h in distinct.tolist()]
+            hashes_seen = distinct.tolist()
+            rows = [self._known.get(h, -1) for h in hashes_seen]
             new = [i for i, row in enumerate(rows) if row < 0]
             if new:
                 lowered = data.tobytes()
-                base = len(self._at)
                 self._learn(distinct[new].tolist(),
                             [lowered[starts[j]:ends[j]].decode() for j in first[new].tolist()])
-                for i, at in enumerate(new):
-                    rows[at] = base + i
+                for i in new:
+                    rows[i] = self._known[hashes_seen[i]]
             rows = np.array(rows, dtype=np.int64)[back]
             lengths = self._length[rows]
             upto = np.append(0, np.cumsum(lengths))
