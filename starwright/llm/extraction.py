@@ -6,8 +6,9 @@ page after another: where they differ, the part that only one of them has become
 ``( ... )?``, and neighbours with the same tag become one repeated group, ``( ... )+``.  Tasks
 merge the pages they read and pass on one wrapper for each host, so a host with very many
 pages is never gathered.  With it go digests of the texts that all pages have in the same
-slot.  The slots of the finished wrapper that belong to the article then say which texts of a
-page to keep, except for those texts, which belong to the template.
+slot outside of ``article`` and ``main``; they belong to the template.  The slots of the
+finished wrapper that belong to the article then say which other texts of a page to keep.
+Rows that repeat are extracted again.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ ASIDE_WORDS = frozenset(
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
                  "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _PHRASE_HOLDERS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = _PHRASE_HOLDERS - {"p"}
 _NO_CONTENT = frozenset({"hr"})
 #: Tags that hold the article, whatever their class, id or role says.
 _HOLDERS = frozenset("html body main article".split())
@@ -202,6 +204,11 @@ def _place(path: tuple[str, ...]) -> int | None:
     return 0 if inside and not doubtful else 1
 
 
+def _may_be_template(path: tuple[str, ...]) -> bool:
+    """Whether a text there is template once all pages repeat it.  Articles share headings and phrases too."""
+    return _place(path) == 1 and not (path and path[-1].split(".")[0] in _HEADINGS)
+
+
 def article_slots(wrapper: list) -> tuple[frozenset[str], frozenset[str]]:
     """Paths of the text slots that hold the article: inside ``article`` or ``main``, and others.
 
@@ -242,8 +249,8 @@ def host_of(url: Column) -> Column:
 def _merged(batches):
     """One wrapper for each host among the rows of a task.
 
-    ``shared`` has the digests of the texts that all pages of the host repeat, and ``versions``
-    those of some different pages.  Text beside the article counts in neither, and a page
+    ``shared`` has the digests of possible template texts that all pages of the host repeat, and
+    ``versions`` those of some different pages.  Text beside the article counts in neither, and a page
     without other text does not count.
     """
     known: dict[str, list] = {}
@@ -258,9 +265,10 @@ def _merged(batches):
             else:
                 slots = list(text_slots(row["html"] or ""))
                 wrapper = page_wrapper(slots)
-                digests = [_digest("/".join(path), text) for path, text in block_texts(
+                blocks = [(path, _digest("/".join(path), text)) for path, text in block_texts(
                     slot for slot in slots if _place(slot[0]) is not None)]
-                texts, pages = set(digests), [_digest(*map(str, digests))] if digests else []
+                texts = {digest for path, digest in blocks if _may_be_template(path)}
+                pages = [_digest(*(str(digest) for _, digest in blocks))] if blocks else []
             if pages:
                 shared[host] = shared[host] & texts if host in shared else texts
                 versions[host] = set(sorted(versions.get(host, set()).union(pages))[:TEMPLATE_PAGES])
