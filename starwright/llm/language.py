@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.tables import fold, read
@@ -52,11 +52,13 @@ class _Words:
     def __init__(self, block: Block, hasher: Hasher) -> None:
         data = LOWER[block.data]
         starts, ends = runs(block, LETTERS[data])
-        sums = hasher.prefix(data)
         self.bounds = block.per_text(starts)
-        _, first, self.kind = np.unique(hasher.ranges(sums, starts, ends), return_index=True,
+        _, first, self.kind = np.unique(hasher.words(data, starts, ends), return_index=True,
                                         return_inverse=True)
-        self.rows, self.begin = _features(starts[first], ends[first], sums, hasher)
+        length = (ends - starts)[first]
+        begin = np.cumsum(length) - length
+        different = data[np.repeat(starts[first] - begin, length) + np.arange(length.sum())]
+        self.rows, self.begin = _features(begin, begin + length, hasher.prefix(different), hasher)
 
     def scores(self, table: np.ndarray) -> np.ndarray:
         """Sum of the feature weights of each word, by language."""
@@ -175,13 +177,27 @@ def identify(text: Column, languages: list[str], table: np.ndarray, transitions:
     return F.when(F.coalesce(text, F.lit("")).rlike(r"\p{L}"), predict(text)).otherwise(nothing)
 
 
+def training_texts(docs: DataFrame) -> DataFrame:
+    """``text`` and ``lang`` of at most ``TRAINING_ROWS`` documents, dealt evenly over the languages.
+
+    The rows are picked by a hash of their ids.  Of a long text the first ``TRAINING_CHARS``
+    characters are taken, so the sample has the same size whatever the corpus holds.
+    """
+    turn = F.xxhash64("doc_id", F.lit(13))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "doc_id"))
+    picked = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", turn.alias("turn"))
+              .withColumn("nth", nth).where(F.col("nth") <= TRAINING_ROWS)
+              .orderBy("nth", "turn", "lang").limit(TRAINING_ROWS).select("doc_id", "lang").distinct())
+    return (docs.select("doc_id", F.left("text", F.lit(TRAINING_CHARS)).alias("text"))
+            .join(F.broadcast(picked), "doc_id").orderBy(turn, "doc_id", "text").limit(TRAINING_ROWS)
+            .select("text", "lang"))
+
+
 def identify_languages(spark: SparkSession, src_dir: str) -> DataFrame:
     """The language of every document, learned from the documents outside the held-out fold."""
     docs = read(spark, src_dir, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
-    sample = (docs.where(~held_out & F.col("lang").isNotNull() & (F.char_length("text") <= TRAINING_CHARS))
-              .select("text", "lang", F.xxhash64("doc_id", F.lit(13)).alias("turn"))
-              .orderBy("turn").limit(TRAINING_ROWS).toPandas())
+    sample = training_texts(docs.where(~held_out)).toPandas()
     languages = sorted(sample["lang"].unique())
     table, transitions = fit(sample["text"].tolist(), [languages.index(v) for v in sample["lang"]],
                              max(len(languages), 1))
