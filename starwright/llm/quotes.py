@@ -3,7 +3,7 @@
 Mail and forum replies carry the messages they answer as lines behind ``>`` marks, one mark
 for each level.  Quoted passages are normalised, hashed and joined to the message of the same
 conversation that first said them.  The replies then point to their originals and lose
-their quotes.
+their quotes.  Messages whose originals lead back to the same first one are a thread.
 """
 
 from __future__ import annotations
@@ -57,14 +57,28 @@ def _parsed(text: Column) -> Column:
     return parse(text)
 
 
+def thread_starts(replies: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn`` and the first turn ``thread`` to which the originals of a reply lead back.
+
+    Each pass doubles the distance covered, so a thread of n replies takes about log2(n) passes.
+    """
+    while True:
+        earlier = replies.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("before"))
+        replies = (replies.select("conv_id", "turn", "thread").join(earlier, ["conv_id", "thread"], "left")
+                   .select("conv_id", "turn", F.coalesce("before", "thread").alias("thread"),
+                           F.isnotnull("before").alias("moved")).checkpoint())
+        if replies.where("moved").isEmpty():
+            return replies.drop("moved")
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Conversations in reply order without quotes.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A message answers the earlier
     one that first said its quoted lines of the lowest level; where several did, the one with
     most of them, then the latest.  ``reply_to`` is that turn, or NULL without a known original.
-    An answer always follows its original, so ``position`` numbers the messages of a
-    conversation by turn.  Rows that repeat are numbered apart; NULL and empty texts stay as
+    ``position`` numbers the messages of a conversation by thread, and by turn within a thread,
+    so that answers follow their originals and threads that alternate are told apart.  Rows that repeat are numbered apart; NULL and empty texts stay as
     empty messages.
     """
     parsed = messages.select("conv_id", "turn", "role", _parsed(F.col("text")).alias("m")).checkpoint()
@@ -76,7 +90,10 @@ def link_quotes(messages: DataFrame) -> DataFrame:
              .groupBy("conv_id", "turn", "level", "original").agg(F.count(F.lit(1)).alias("n")))
     parents = votes.groupBy("conv_id", "turn").agg(
         F.max_by("original", F.struct(-F.col("level"), F.col("n"), F.col("original"))).alias("reply_to"))
-    linked = (parsed.join(parents, ["conv_id", "turn"], "left")
+    parents = parents.checkpoint()
+    threads = thread_starts(parents.withColumnRenamed("reply_to", "thread"))
+    linked = (parsed.join(parents, ["conv_id", "turn"], "left").join(threads, ["conv_id", "turn"], "left")
               .select("conv_id", "turn", "role", "reply_to", F.col("m.own").alias("text"),
-                      F.size("m.quoted").cast("long").alias("quoted_lines")))
-    return rank_within_group(linked, ["conv_id"], ["turn"], "position")
+                      F.size("m.quoted").cast("long").alias("quoted_lines"),
+                      F.coalesce("thread", "turn").alias("thread")))
+    return rank_within_group(linked, ["conv_id"], ["thread", "turn"], "position").drop("thread")
