@@ -45,7 +45,7 @@ class Windows:
 def _words(block: Block, hasher: Hasher):
     data = LOWER[block.data]
     starts, ends = runs(block, WORD_BYTES[data])
-    return data, starts, ends, hasher.ranges(hasher.prefix(data), starts, ends), block.per_text(starts)
+    return data, starts, ends, hasher.words(data, starts, ends), block.per_text(starts)
 
 
 def _pairs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:

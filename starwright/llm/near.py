@@ -53,7 +53,7 @@ def shingles(block: Block, hasher: Hasher, length: int) -> tuple[np.ndarray, np.
     """
     data = LOWER[block.data]
     starts, ends = runs(block, NOT_SPACE[data])
-    words = hasher.ranges(hasher.prefix(data), starts, ends)
+    words = hasher.words(data, starts, ends)
     bounds = block.per_text(starts)
     count = np.diff(bounds)
     text = np.repeat(np.arange(len(block), dtype=np.uint64), count)

@@ -108,7 +108,7 @@ class WordTokenizer:
                     if any(name in raw[lo:hi] for name in self._special):
                         whole[i] = self._tokenizer.encode(raw[lo:hi].decode(), add_special_tokens=False).ids
             starts, ends = self._cut(block, data)
-            hashes = self._hasher.ranges(self._hasher.prefix(data), starts, ends)
+            hashes = self._hasher.words(data, starts, ends)
             distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self._known) > KNOWN_WORDS:
                 self._reset()

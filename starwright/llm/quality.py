@@ -44,11 +44,10 @@ def _statistics(texts: pa.Array) -> np.ndarray:
         for k, kind in enumerate(_KINDS.values()):
             rows[:, k] = np.diff(np.searchsorted(np.flatnonzero(kind[block.data]), block.offsets)) / size
         data = LOWER[block.data]
-        sums = hasher.prefix(data)
         starts, ends = runs(block, NOT_SPACE[data])
-        words, bounds = hasher.ranges(sums, starts, ends), block.per_text(starts)
+        words, bounds = hasher.words(data, starts, ends), block.per_text(starts)
         line_starts, line_ends = runs(block, data != 10)
-        lines, line_bounds = hasher.ranges(sums, line_starts, line_ends), block.per_text(line_starts)
+        lines, line_bounds = hasher.words(data, line_starts, line_ends), block.per_text(line_starts)
         length = ends - starts
         for i in range(len(block)):
             own, n = words[bounds[i]:bounds[i + 1]], bounds[i + 1] - bounds[i]

@@ -232,7 +232,7 @@ def _suffix_repeats(table: pa.Table) -> pa.Table:
     inner = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     starts = offset[owner] + inner
     hasher = Hasher()
-    keys = hasher.ranges(hasher.prefix(data), starts, starts + MINIMUM)
+    keys = hasher.words(data, starts, starts + MINIMUM)
     # Strings that occur once are in no interval; equal strings are sorted together.
     order = np.argsort(keys, kind="stable")
     group = np.flatnonzero(np.diff(keys[order].view(np.int64), prepend=~keys[order][:1].view(np.int64)))

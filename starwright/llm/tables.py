@@ -31,7 +31,7 @@ def copy_key(text: Column) -> Column:
         for block in blocks(texts):
             data = LOWER[block.data]
             starts, ends = runs(block, NOT_SPACE[data])
-            hashes, bounds = hasher.ranges(hasher.prefix(data), starts, ends), block.per_text(starts)
+            hashes, bounds = hasher.words(data, starts, ends), block.per_text(starts)
             for lo, hi in zip(bounds, bounds[1:]):
                 grams = chain(hashes[lo:hi], min(4, max(hi - lo, 1)))
                 out.append(int(grams.min().astype(np.int64)) if len(grams) else 0)

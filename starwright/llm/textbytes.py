@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 256
 
+#: Bytes that are summed at once.
+TABLE = 1 << 20
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -100,26 +103,49 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 class Hasher:
-    """Hashes byte ranges of a block; keeps the powers it needs from block to block."""
+    """Hashes byte ranges of texts of any length, with tables of a fixed size."""
 
     def __init__(self) -> None:
-        self._powers = self._inverses = np.ones(1, dtype=np.uint64)
+        steps = np.full((2, TABLE), [[_BASE], [_INVERSE]], dtype=np.uint64)
+        steps[:, 0] = 1
+        self._powers, self._inverses = np.cumprod(steps, axis=1)
 
     def prefix(self, data: np.ndarray) -> np.ndarray:
-        """Prefix sums from which :meth:`ranges` reads the hash of any range."""
-        if len(self._powers) <= len(data):
-            size = 2 << len(data).bit_length()
-            for name, base in (("_powers", _BASE), ("_inverses", _INVERSE)):
-                steps = np.full(size, base, dtype=np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.cumprod(steps))
+        """Prefix sums from which :meth:`ranges` reads the hash of any range: eight bytes for each byte."""
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self._powers[:len(data)], out=sums[1:])
+        for lo in range(0, len(data), TABLE):
+            part = data[lo:lo + TABLE]
+            sums[lo + 1:lo + 1 + len(part)] = self._sums(part, lo, sums[lo])
         return sums
 
+    def _sums(self, part: np.ndarray, at: int, before: np.uint64) -> np.ndarray:
+        terms = (part.astype(np.uint64) + np.uint64(1)) * self._powers[:len(part)]
+        return np.cumsum(terms, out=terms) * np.uint64(pow(_BASE, at, 1 << 64)) + before
+
     def ranges(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One 64-bit hash for each range; equal bytes give equal hashes."""
-        return mix((sums[ends] - sums[starts]) * self._inverses[starts])
+        return self._hashes(sums[ends] - sums[starts], starts)
+
+    def _hashes(self, terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        terms *= self._inverses[starts % TABLE]
+        last = int(starts.max(initial=0)) // TABLE
+        if last:
+            terms *= np.array([pow(_INVERSE, i * TABLE, 1 << 64) for i in range(last + 1)],
+                              dtype=np.uint64)[starts // TABLE]
+        return mix(terms)
+
+    def words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The same hashes for ranges in rising order, with sums for only a part of the data at a time."""
+        if len(data) < TABLE:
+            return self.ranges(self.prefix(data), starts, ends)
+        terms, before = np.zeros(len(starts), dtype=np.uint64), np.uint64(0)
+        for lo in range(0, len(data) + 1, TABLE):
+            sums = np.append(before, self._sums(data[lo:lo + TABLE], lo, before))
+            for sign, points in ((-1, starts), (1, ends)):
+                first, last = np.searchsorted(points, [lo, lo + TABLE])
+                terms[first:last] += sums[points[first:last] - lo] * np.int64(sign).astype(np.uint64)
+            before = sums[-1]
+        return self._hashes(terms, starts)
 
 
 def chain(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -87,7 +87,7 @@ def _segments(texts: pa.Array, tokens: np.ndarray, odds: np.ndarray, other: floa
     for block in blocks(texts):
         data = LOWER[block.data]
         starts, ends = runs(block, WORD_BYTES[data])
-        hashes = hasher.ranges(hasher.prefix(data), starts, ends)
+        hashes = hasher.words(data, starts, ends)
         bounds = block.per_text(starts)
         likely = np.flatnonzero(slots[(hashes >> np.uint64(48)).astype(np.int64)])
         where = np.searchsorted(tokens, hashes[likely])
@@ -110,7 +110,7 @@ def _token_counts(batches):
         for block in blocks(batch.column("text")):
             data = LOWER[block.data]
             starts, ends = runs(block, WORD_BYTES[data])
-            hashes = hasher.ranges(hasher.prefix(data), starts, ends)
+            hashes = hasher.words(data, starts, ends)
             bounds = block.per_text(starts)
             for i in range(len(block)):
                 own = np.unique(hashes[bounds[i]:bounds[i + 1]])

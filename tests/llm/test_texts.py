@@ -78,15 +78,24 @@ def test_marking_words_do_not_hide_the_article(spark):
 
 
 def test_text_that_all_pages_of_a_host_repeat_is_template(spark):
-    page = "<article><div class='disclaimer'>No advice.</div><p>{}</p><p>Same end.</p></article>"
-    plain = "<div>Top bar</div><div>{}</div>"
-    rows = [(i, "http://a.b/", page.format(f"text {i}")) for i in range(3)]
-    rows += [(i, "http://c.d/", plain.format(f"text {i}")) for i in range(3, 6)]
-    # Copies of one page do not make its article a template, nor do pages without text.
-    rows += [(i, "http://e.f/", page.format("alone")) for i in range(6, 9)] + [(9, "http://a.b/", None)]
+    plain = "<div>Top bar</div><h2>Method</h2><div>{}</div><div class='disclaimer'>No advice.</div>"
+    rows = [(i, "http://c.d/", plain.format(f"text {i}")) for i in range(3)]
+    # Copies of one page do not make its text a template, nor do pages without text.
+    rows += [(i, "http://e.f/", plain.format("alone")) for i in range(3, 6)] + [(6, "http://c.d/", None)]
     got = extraction.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert [r.text for r in got.orderBy("page_id").collect()] == [
-        *(f"text {i}" for i in range(6)), *["No advice.\n\nalone\n\nSame end."] * 3, ""]
+        *(f"Method\n\ntext {i}" for i in range(3)), *["Top bar\n\nMethod\n\nalone\n\nNo advice."] * 3, ""]
+
+
+def test_articles_keep_the_headings_and_phrases_that_they_share(spark):
+    recipe = ("<div>Cookies help us.</div><article><h2>Ingredients</h2><p>{}</p><h2>Method</h2><p>Stir well.</p>"
+              "</article>")
+    rows = [(i, "http://a.b/", recipe.format(f"{i} eggs")) for i in range(4)]
+    rows += rows[:1] + [(4, "http://a.b/", recipe.format("salt " * 50_000))]  # a repeated row and a very long page
+    got = extraction.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    want = ["0 eggs", "0 eggs", "1 eggs", "2 eggs", "3 eggs", ("salt " * 50_000).strip()]
+    assert [r.text for r in got.orderBy("page_id").collect()] == [
+        f"Ingredients\n\n{text}\n\nMethod\n\nStir well." for text in want]
 
 
 def test_quotes_lead_to_their_originals(spark):
@@ -99,6 +108,14 @@ def test_quotes_lead_to_their_originals(spark):
         (1, 3, 1, "Thanks"), (1, 4, None, "Hm"), (2, 1, None, "")]
 
 
+def test_alternating_threads_are_told_apart(spark):
+    rows = [(1, 0, "a", "Tea?"), (1, 1, "b", "Rain today."), (1, 2, "c", "> Tea?\nYes."), (1, 3, "d", "> Rain today.\nOh."),
+            (1, 4, "a", "> Yes.\nHere."), (1, 5, "b", "> Oh.\nIndeed."), (1, 6, "c", "> Here.\n" + "Thanks " * 50_000)]
+    got = quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert [r.turn for r in got.orderBy("position").collect()] == [0, 2, 4, 6, 1, 3, 5]
+    assert quotes.link_quotes(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
+
+
 def labelled(spark, good, bad):
     rows = [(i, (good if i % 2 else bad)(i), i % 2) for i in range(400)]
     return spark.createDataFrame(rows, "doc_id long, text string, label int")
@@ -138,3 +155,14 @@ def test_language_of_code_switched_text(spark):
     rows = spark.createDataFrame([(text(kinds[0], 900),), (mixed,), ("12 — 34",), (None,)], "text string")
     got = [r.p for r in rows.select(language.identify(F.col("text"), ["en", "es"], table, moves, spark).alias("p")).collect()]
     assert [p.lang_pred for p in got] == ["en", "es", "und", "und"] and 0.5 < got[1].score < 0.8
+
+
+def test_a_language_of_long_texts_only_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_ROWS", 40)
+    monkeypatch.setattr(language, "TRAINING_CHARS", 300)
+    rows = [(i, "the house and the garden " * 3, "en") for i in range(300)]
+    rows += [(1000 + i, "la casa y el jardín de la abuela " * 400, "es") for i in range(10)]
+    rows += [(2000, None, "fr"), (2001, "x", None)] + rows[:1]
+    sample = language.training_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(sample) == 40 and sum(r.lang == "es" for r in sample) == 10
+    assert max(len(r.text) for r in sample) == 300
