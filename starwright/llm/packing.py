@@ -10,7 +10,6 @@ which leaves at most one sequence with padding.
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -27,10 +26,7 @@ from starwright.llm.textbytes import LOWER, Hasher, blocks, byte_set, runs
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 #: Word forms whose tokens a task remembers.
-KNOWN_WORDS = 2_000_000
-
-#: Texts and bytes that are tokenized at once, so that their words are looked up together.
-TEXTS, BYTES = 2048, 1 << 22
+KNOWN_WORDS = 500_000
 #: New words that are joined by blanks and tokenized as one text.
 JOINED = 2000
 
@@ -58,7 +54,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._hasher = Hasher()
-        ending = json.loads(definition)["model"].get("end_of_word_suffix") or ""
+        ending = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self._ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         if ending:
@@ -99,7 +95,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; NULL has none."""
-        for block in blocks(texts, BYTES, TEXTS):
+        for block in blocks(texts):
             data = LOWER[block.data]
             raw = block.data.tobytes()
             whole = {}
@@ -224,7 +220,8 @@ def pack(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE_TOKENS,
                 for start in range(0, len(ids), size):
                     part = ids[start:start + size]
                     piece = (doc, start, len(part), part, len(ids))
-                    full = [piece] if len(part) == size else levels.add(piece)
+                    # An open sequence keeps a copy of its part alone, not the whole document.
+                    full = [piece] if len(part) == size else levels.add((*piece[:3], part.copy(), piece[4]))
                     if full:
                         out += rows(full, number)
                         number += 1
