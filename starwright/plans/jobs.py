@@ -9,6 +9,7 @@ restarts, run series) work on a warehouse of their own.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -612,28 +613,25 @@ def run_log_entry(spark: SparkSession, src_dir: str) -> DataFrame:
     return two_run_warehouse(spark, src_dir).run_log()
 
 
-def _row_counts(warehouse: Warehouse) -> DataFrame:
-    frames = [warehouse.staging(t).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(t).alias("table_name"), "row_count") for t in STAGING_SCHEMAS]
-    for name, df in (("fact_sales", warehouse.fact_sales()),
-                     ("dim_customer", warehouse.dim_customer()),
-                     ("dim_product", warehouse.dim_product()),
-                     ("dim_date", warehouse.calendar()),
-                     ("watermark", warehouse.watermark()),
-                     ("fact_sales_bad_rows", warehouse.fact_sales_bad_rows())):
-        frames.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out.select("table_name", F.col("row_count").cast("bigint"))
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _staged_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {table: warehouse.staging(table) for table in STAGING_SCHEMAS}
 
 
 def reset_warehouse(spark: SparkSession, src_dir: str) -> DataFrame:
     """Row counts of every table after resetting a loaded warehouse."""
     warehouse = run_two_runs(spark, fresh_warehouse(spark, "reset"), _sources(spark, src_dir))
     L.reset_warehouse(warehouse)
-    return _row_counts(warehouse)
+    return _row_counts({
+        **_staged_tables(warehouse), "fact_sales": warehouse.fact_sales(),
+        "dim_customer": warehouse.dim_customer(), "dim_product": warehouse.dim_product(),
+        "dim_date": warehouse.calendar(), "watermark": warehouse.watermark(),
+        "fact_sales_bad_rows": warehouse.fact_sales_bad_rows()})
 
 
 # ------------------------------------------------------------------- staging
@@ -652,7 +650,7 @@ def stage_all_sources(spark: SparkSession, src_dir: str) -> DataFrame:
     """Row counts of the ten staging tables after the staging step of run II."""
     warehouse = fresh_warehouse(spark, "staging")
     L.stage_sources(warehouse, _sources(spark, src_dir), RUN_I_TIME, RUN_II_TIME)
-    return _row_counts(warehouse).where(F.col("table_name").startswith("stg_"))
+    return _row_counts(_staged_tables(warehouse))
 
 
 def stage_order_header(spark: SparkSession, src_dir: str) -> DataFrame:

@@ -94,9 +94,11 @@ def test_watermark_and_log_after_two_runs(spark, sf_small):
 
 
 def test_year_report_reads_only_its_partition(spark, sf_small):
-    plan = jobs.sales_report_star_year(spark, sf_small)._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(batch_year" in plan and "2025" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # or filters are cut off in the plan's text
+    plan = jobs.sales_report_star_year(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
+    assert any("batch_year" in f and "2025" in f for f in filters), filters
 
 
 def test_fact_partitions_hold_few_sorted_files(spark, sf_small):
