@@ -136,7 +136,7 @@ def load_run(spark: SparkSession, warehouse: Warehouse, sources: SourceTables, *
                                 warehouse.calendar())
     resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        loaded = warehouse.fact_sales([] if initial_load else state.visible_runs())
+        loaded = warehouse.fact_sales([] if initial_load else None)
         problems = FX.fact_key_violations(resolved, loaded)
         if any(problems.values()):
             raise LoadValidationError(f"fact validation failed: {problems}")

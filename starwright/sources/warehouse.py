@@ -17,7 +17,8 @@ The newest commit record holds the watermark.  A run that stops before its
 commit leaves outputs nobody reads; its restart gets the same run name and
 replaces them (dynamic partition overwrite).  An initial load or a reset
 starts a new epoch: facts and dimensions of earlier epochs are no longer
-visible, while rejects of every committed run stay.
+visible, while rejects of every committed run stay.  A repair writes the batch years
+that it touches anew, and its commit record hides the earlier facts of these years.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -42,10 +43,12 @@ SEED_WATERMARK = dt.datetime(1900, 1, 1)
 COMMIT_SCHEMA = schema(
     "last_successful_run timestamp_ntz, load_run string, kind string, "
     "initial_load boolean, watermark_read timestamp_ntz, epoch int, "
-    "committed_at timestamp_ntz", required=("last_successful_run",))
+    "committed_at timestamp_ntz", required=("last_successful_run",)).add(
+        "replaced_years", T.ArrayType(T.IntegerType()))
 
 KIND_LOAD = "load"
 KIND_RESET = "reset"
+KIND_REPAIR = "repair"
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,8 @@ class Commit:
     kind: str
     initial_load: bool
     epoch: int
+    #: Batch years whose earlier facts this commit replaces; -1 stands for NULL.
+    replaced_years: tuple[int, ...] = ()
 
 
 @dataclass
@@ -81,15 +86,27 @@ class WarehouseState:
         return self.latest.last_successful_run if self.commits else SEED_WATERMARK
 
     def visible_runs(self) -> list[str]:
-        """Load runs whose facts and dimensions are visible (current epoch)."""
+        """Runs whose facts are visible in the current epoch: loads and repairs."""
         return [c.load_run for c in self.commits
-                if c.kind == KIND_LOAD and c.epoch == self.epoch]
+                if c.kind in (KIND_LOAD, KIND_REPAIR) and c.epoch == self.epoch]
+
+    def replaced_facts(self) -> Column:
+        """Partitions of visible runs that a later repair wrote anew."""
+        runs, replaced = [], F.lit(False)
+        for commit in self.commits:
+            if commit.epoch == self.epoch and commit.load_run:
+                if commit.replaced_years and runs:
+                    replaced |= (F.col("load_run").isin(runs)
+                                 & F.coalesce("batch_year", F.lit(-1)).isin(*commit.replaced_years))
+                runs.append(commit.load_run)
+        return replaced
 
     def all_load_runs(self) -> list[str]:
         return [c.load_run for c in self.commits if c.kind == KIND_LOAD]
 
     def current_run(self) -> str | None:
-        runs = self.visible_runs()
+        """The load whose dimensions are current."""
+        runs = [c.load_run for c in self.commits if c.kind == KIND_LOAD and c.epoch == self.epoch]
         return runs[-1] if runs else None
 
 
@@ -158,15 +175,16 @@ class Warehouse:
         return self.spark.createDataFrame([], schema_)
 
     def _partitioned(self, table: str, schema_: T.StructType, runs: list[str],
-                     extra: T.StructType | None = None) -> DataFrame:
-        """Rows of ``table`` written by ``runs``; pruned by the load_run partition."""
-        read_schema = T.StructType([*schema_.fields, *(extra.fields if extra else []),
-                                    T.StructField("load_run", T.StringType())])
+                     hidden: Column | None = None) -> DataFrame:
+        """Rows of ``table`` written by ``runs``, but for ``hidden`` partitions; pruned by partition."""
+        read_schema = T.StructType([*schema_.fields, T.StructField("load_run", T.StringType())])
         if not runs:
             return self._empty(schema_)
         df = self._read(self.path(table), read_schema)
         if df is None:
             return self._empty(schema_)
+        if hidden is not None:
+            df = df.where(~hidden)
         return df.where(F.col("load_run").isin(runs)).select(*schema_.fieldNames())
 
     # ------------------------------------------------------------------ state
@@ -180,15 +198,16 @@ class Warehouse:
             df = df.where(F.col("seq") <= self.as_of_seq)
         rows = df.orderBy("seq").collect()
         return WarehouseState([Commit(r["seq"], r["last_successful_run"], r["load_run"],
-                                      r["kind"], bool(r["initial_load"]), r["epoch"])
+                                      r["kind"], bool(r["initial_load"]), r["epoch"],
+                                      tuple(r["replaced_years"] or ()))
                                for r in rows])
 
     def commit(self, seq: int, *, last_successful_run: dt.datetime, load_run: str | None,
                kind: str, initial_load: bool, watermark_read: dt.datetime | None,
-               epoch: int) -> None:
+               epoch: int, replaced_years: list[int] | None = None) -> None:
         """Write the commit record of ``seq``: the last write of a run."""
         row = (last_successful_run, load_run, kind, initial_load, watermark_read, epoch,
-               dt.datetime.now().replace(microsecond=0))
+               dt.datetime.now().replace(microsecond=0), replaced_years)
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write
          .mode("overwrite").parquet(self.path("watermark", f"seq={seq}")))
 
@@ -224,8 +243,10 @@ class Warehouse:
 
     def fact_sales(self, runs: list[str] | None = None) -> DataFrame:
         """Visible facts; filter on ``batch_year`` to read only those partitions."""
-        runs = self.state().visible_runs() if runs is None else runs
-        return self._partitioned("fact_sales", FACT_SALES_SCHEMA, runs)
+        if runs is not None:
+            return self._partitioned("fact_sales", FACT_SALES_SCHEMA, runs)
+        state = self.state()
+        return self._partitioned("fact_sales", FACT_SALES_SCHEMA, state.visible_runs(), state.replaced_facts())
 
     def fact_sales_bad_rows(self, runs: list[str] | None = None) -> DataFrame:
         """Rejects of every committed run, across initial loads and resets."""

@@ -11,7 +11,7 @@ import duckdb
 
 SOURCE_TABLES = ("address", "shop_customer", "customer_address", "product",
                  "product_category", "product_model", "product_description",
-                 "model_description", "order_header", "order_detail")
+                 "model_description", "order_header", "order_detail", "address_history")
 
 
 def duckdb_rows(src_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
