@@ -1,17 +1,21 @@
 """Continuous dimension merges from streams of customer and product rows.
 
-Each micro-batch reduces its rows to the latest per natural key, shapes them
+Customers: each micro-batch reduces its rows to the latest per customer, shapes them
 with the static reference tables, merges them into the newest snapshot of
 the dimension and writes the next snapshot under the batch id.  Snapshots
 carry the source modification time of each member, so a row that arrives
 late with an older time never overwrites newer values.
+
+Products: each micro-batch stores the shaped states that it brings.  The versions follow
+from all stored states in order of their modification times, so they do not depend on how
+the rows were dealt over batches or in which order they came.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,14 +23,15 @@ from starwright.operators import dimensions as D
 from starwright.operators.relational import global_row_number, latest_versions
 from starwright.sources.extracts import as_of
 from starwright.sources.schemas import DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA
-from starwright.streaming.common import read_version, run_until_drained, write_version
+from starwright.streaming.common import read_batches, read_version, run_until_drained, write_version
 
 SOURCE_TIME = "source_modified_date"
 
 CUSTOMER_SNAPSHOT = T.StructType([*DIM_CUSTOMER_SCHEMA.fields,
                                   T.StructField(SOURCE_TIME, T.TimestampNTZType())])
-PRODUCT_SNAPSHOT = T.StructType([*DIM_PRODUCT_SCHEMA.fields,
-                                 T.StructField(SOURCE_TIME, T.TimestampNTZType())])
+PRODUCT_STATE = T.StructType([
+    *(f for f in DIM_PRODUCT_SCHEMA.fields if f.name in ("product_alt_key", *D.PRODUCT_ATTRIBUTES)),
+    T.StructField(SOURCE_TIME, T.TimestampNTZType())])
 
 
 def _max_key(df: DataFrame, key: str) -> int:
@@ -85,53 +90,59 @@ def published_customers(spark: SparkSession, store: str) -> DataFrame:
     return snapshot.select(*DIM_CUSTOMER_SCHEMA.fieldNames())
 
 
-def merge_products(previous: DataFrame, rows: DataFrame, models: DataFrame,
-                   categories: DataFrame, model_descriptions: DataFrame,
+def product_states(rows: DataFrame, models: DataFrame, categories: DataFrame, model_descriptions: DataFrame,
                    descriptions: DataFrame, language: str) -> DataFrame:
-    """Next product snapshot from one batch of product rows.
-
-    Rows not newer than the member's last applied source time are ignored.
-    The batch's changes take effect at the latest modification time among
-    the rows applied, so versions follow source time, not processing time.
+    """Product rows in the columns of the dimension, with the time when each state was saved."""
+    # The shaping looks up each row by itself and passes the id on, here together with the time.
+    saved = rows.withColumn("product_id", F.struct("product_id", "modified_date"))
+    shaped = D.product_source(saved, models, categories, model_descriptions, descriptions, language)
+    states = shaped.withColumn("product_alt_key", F.col("product_id.product_id")).withColumn(
+        SOURCE_TIME, F.col("product_id.modified_date"))
+    return states.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCT_STATE.fields])
+
+
+def versions_of_states(states: DataFrame) -> DataFrame:
+    """The product dimension that a set of saved states amounts to, in whatever order they arrived.
+
+    A state opens a version when a tracked column differs from the state before.  One that only
+    moves the end of sale writes it on all versions so far.  A version starts when its first
+    state was saved and ends where the next one starts, so a late state splits the version into
+    whose time it falls.  Keys are hashes of the product and the start, which need no counter.
     """
-    latest = latest_versions(rows, ["product_id"])
-    applied = (previous.groupBy(F.col("product_alt_key").alias("product_id"))
-               .agg(F.max(SOURCE_TIME).alias("_applied")))
-    newer = latest.join(applied, "product_id", "left").where(
-        F.col("_applied").isNull() | (F.col("modified_date") > F.col("_applied"))).drop("_applied")
-    stamp = newer.agg(F.max("modified_date")).first()[0]
-    if stamp is None:
-        return previous
-    shaped = D.product_source(newer, models, categories, model_descriptions, descriptions,
-                              language)
-    classified = D.scd2_classify(D.current_versions(previous), shaped)
-    merged = D.scd2_apply(previous.drop(SOURCE_TIME), classified, stamp)
-    times = newer.select(F.col("product_id").alias("product_alt_key"),
-                         F.col("modified_date").alias("_mod"))
-    old_times = previous.select("product_key", F.col(SOURCE_TIME).alias("_old"))
-    out = (merged.join(old_times, "product_key", "left").join(times, "product_alt_key", "left")
-           .withColumn(SOURCE_TIME, F.coalesce("_mod", "_old")).drop("_mod", "_old"))
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCT_SNAPSHOT.fields])
+    def known(column: str, default) -> Column:
+        return F.coalesce(F.col(column), F.lit(default).cast(PRODUCT_STATE[column].dataType))
+
+    tracked = F.struct(*(known(c, "" if isinstance(PRODUCT_STATE[c].dataType, T.StringType) else 0).alias(c)
+                         for c in D.PRODUCT_TRACKED))
+    end = known("sell_end_date", D.NULL_DATE_DEFAULT)
+    product = Window.partitionBy("product_alt_key")
+    in_time = product.orderBy(SOURCE_TIME)
+    events = (states.dropDuplicates(["product_alt_key", SOURCE_TIME])
+              .withColumn("opens", F.coalesce(F.lag(tracked).over(in_time) != tracked, F.lit(True)))
+              .withColumn("moves_end", ~F.col("opens") & (F.lag(end).over(in_time) != end))
+              .withColumn("moved", F.max(F.when(F.col("moves_end"), F.struct(SOURCE_TIME, "sell_end_date"))).over(product)))
+    versions = (events.where("opens")
+                .withColumn("sell_end_date", F.when(F.col(f"moved.{SOURCE_TIME}") > F.col(SOURCE_TIME),
+                                                    F.col("moved.sell_end_date")).otherwise(F.col("sell_end_date")))
+                .withColumn("effective_start_date", F.col(SOURCE_TIME))
+                .withColumn("effective_end_date", F.lead(SOURCE_TIME).over(in_time))
+                .withColumn("product_key", F.shiftrightunsigned(F.xxhash64("product_alt_key", SOURCE_TIME), 1)))
+    return versions.select(*[F.col(f.name).cast(f.dataType) for f in DIM_PRODUCT_SCHEMA.fields])
 
 
 def stream_product_scd2(spark: SparkSession, rows: DataFrame, models: DataFrame,
                         categories: DataFrame, model_descriptions: DataFrame,
                         descriptions: DataFrame, store: str, checkpoint: str,
                         language: str = "en") -> None:
-    """Version the product dimension from a product row stream."""
+    """Collect the saved states of products from a row stream; a batch writes only its own rows."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = read_version(spark, store, PRODUCT_SNAPSHOT, before=batch_id)
-        if previous is None:
-            previous = spark.createDataFrame([], PRODUCT_SNAPSHOT)
-        write_version(merge_products(previous, batch, models, categories, model_descriptions,
-                                     descriptions, language), store, batch_id)
+        write_version(product_states(batch, models, categories, model_descriptions, descriptions, language),
+                      store, batch_id)
 
     run_until_drained(rows.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def published_products(spark: SparkSession, store: str) -> DataFrame:
-    snapshot = read_version(spark, store, PRODUCT_SNAPSHOT)
-    if snapshot is None:
-        snapshot = spark.createDataFrame([], PRODUCT_SNAPSHOT)
-    return snapshot.select(*DIM_PRODUCT_SCHEMA.fieldNames())
+    """The versioned product dimension as of the batches written so far."""
+    return versions_of_states(read_batches(spark, store, PRODUCT_STATE))

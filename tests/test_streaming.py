@@ -12,7 +12,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from starwright.operators.dimensions import current_versions, customer_source
+from starwright.operators.dimensions import current_versions, customer_source, scd2_violations
 from starwright.operators.relational import latest_versions
 from starwright.plans import jobs
 from starwright.plans.scenario import RUN_I_TIME, RUN_II_TIME, two_run_warehouse
@@ -104,3 +104,35 @@ def test_customer_stream_keeps_latest_and_stable_keys(spark, sf_small):
                          "company_name", "email", "phone", "office_address", "city", "state",
                          "country")
     assert _rows(got) == _rows(expected)
+
+
+def test_product_versions_do_not_depend_on_arrival(spark, sf_small):
+    src = SourceTables.load(spark, sf_small)
+    found = []
+    for later_first in (True, False):
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for folder in _waves(spark, src.product, later_first):
+            SD.stream_product_scd2(spark, _stream(spark, folder, "product"), src.product_model, src.product_category,
+                                   src.model_description, src.product_description, f"{work}/dim", f"{work}/ck")
+        found.append(SD.published_products(spark, f"{work}/dim").checkpoint())
+    at_once = SD.versions_of_states(SD.product_states(src.product, src.product_model, src.product_category,
+                                                      src.model_description, src.product_description, "en"))
+    assert _rows(found[0]) == _rows(found[1]) == _rows(at_once)
+    assert found[0].count() > found[0].select("product_alt_key").distinct().count()
+    assert scd2_violations(found[0]).isEmpty()
+
+
+def test_product_history_of_late_states(spark):
+    """Made-up states of one product: a late price splits its first version, and the end of sale moves twice."""
+    day = {d: dt.datetime(2024, 1, d) for d in range(1, 10)}
+    states = [(day[1], "1.0", None), (day[5], "3.0", None), (day[6], "3.0", day[8]), (day[3], "2.0", None),
+              (day[4], "2.0", day[7]), (day[5], "3.0", None), (day[9], "4.0", day[9])]
+    frame = spark.createDataFrame(
+        [(saved, price, end) for saved, price, end in states],
+        f"{SD.SOURCE_TIME} timestamp_ntz, price string, sell_end_date timestamp_ntz")
+    full = frame.select(*((F.lit(7) if f.name == "product_alt_key" else F.col(f.name) if f.name in frame.columns
+                           else F.lit(None)).cast(f.dataType).alias(f.name) for f in SD.PRODUCT_STATE.fields))
+    got = SD.versions_of_states(full).orderBy("effective_start_date").collect()
+    assert [(float(r.price), r.effective_start_date, r.effective_end_date, r.sell_end_date) for r in got] == [
+        (1, day[1], day[3], day[8]), (2, day[3], day[5], day[8]), (3, day[5], day[9], day[8]), (4, day[9], None, day[9])]
+    assert scd2_violations(SD.versions_of_states(full)).isEmpty()
