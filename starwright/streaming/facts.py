@@ -20,6 +20,9 @@ from starwright.sources.extracts import extract_incremental
 from starwright.sources.schemas import FACT_REJECTS_SCHEMA, FACT_SALES_SCHEMA
 from starwright.streaming.common import read_batches, run_until_drained, write_version
 
+#: Reason of a line whose order has no header in the window: neither a fact nor a reject.
+EXCLUDED = "excluded"
+
 RESOLVED_SCHEMA = T.StructType([
     *FACT_SALES_SCHEMA.fields,
     T.StructField("customer_id", T.LongType()), T.StructField("product_id", T.LongType()),
@@ -34,13 +37,18 @@ RESOLVED_SCHEMA = T.StructType([
 def resolve_batch(lines: DataFrame, headers: DataFrame, dim_customer: DataFrame,
                   open_products: DataFrame, calendar: DataFrame, since: dt.datetime,
                   until: dt.datetime, written_at: dt.datetime) -> DataFrame:
-    """Resolve one micro-batch of lines into the stored outcome rows."""
+    """Resolve one micro-batch of lines into the stored outcome rows.
+
+    A line without a header in the window is stored as excluded, so that it replaces the
+    outcome of its earlier versions.
+    """
     windowed = extract_incremental(lines, since, until)
     latest = latest_versions(windowed, ["sales_order_detail_id"])
     modified = latest.select("sales_order_detail_id", "modified_date")
     joined = FX.windowed_lines(headers, latest, since, until)
     resolved = FX.resolve_lines(joined, dim_customer, open_products, calendar)
-    out = resolved.join(modified, "sales_order_detail_id")
+    out = modified.join(resolved, "sales_order_detail_id", "left").withColumn(
+        "reason", F.when(F.col("sales_order_id").isNull(), F.lit(EXCLUDED)).otherwise(F.col("reason")))
     return out.select(
         "sales_order_id", "sales_order_detail_id", "batch_month", "batch_year",
         "order_date_key", "ship_date_key", "sub_total", "freight",
@@ -78,6 +86,6 @@ def published_facts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def published_rejects(spark: SparkSession, store: str) -> DataFrame:
-    out = latest_outcomes(spark, store).where(F.col("reason").isNotNull())
+    out = latest_outcomes(spark, store).where(F.col("reason") != EXCLUDED)
     return out.withColumnRenamed("reason", "error_description").select(
         *FACT_REJECTS_SCHEMA.fieldNames())

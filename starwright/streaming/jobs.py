@@ -61,11 +61,10 @@ def stream_sales_report(spark: SparkSession, src_dir: str) -> DataFrame:
     facts = (spark.readStream.schema(stream_schema).option("maxFilesPerTrigger", 4)
              .parquet(warehouse.path("fact_sales"))
              .where(F.col("load_run").isin(runs)).drop("load_run"))
-    lines = SR.fact_lines_with_dimensions(facts, warehouse.dim_customer(),
-                                          warehouse.dim_product(), warehouse.calendar())
     work = new_work_folder(spark, "stream-report")
-    SR.stream_sales_report(spark, lines, f"{work}/report_sums", f"{work}/_checkpoint")
-    return SR.published_report(spark, f"{work}/report_sums")
+    SR.stream_sales_report(spark, facts, warehouse.dim_customer(), warehouse.dim_product(),
+                           warehouse.calendar(), f"{work}/report", f"{work}/_checkpoint")
+    return SR.published_report(spark, f"{work}/report")
 
 
 def stream_customer_upsert(spark: SparkSession, src_dir: str) -> DataFrame:

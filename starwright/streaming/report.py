@@ -1,186 +1,75 @@
 """Continuously maintained monthly star report.
 
-Facts arrive as a stream and are joined to the (static) dimensions and
-calendar.  Per order, a state keeps the sums of each of its category groups
-and the order-wide tax and freight maxima.  When facts of an order arrive,
-the order re-emits its rows: the previous rows with sign -1 and the updated
-rows with sign +1, so late facts of an already reported order update it
-instead of adding a second copy.  Each micro-batch adds these signed deltas
-to a small table of additive report sums, written under the batch id.
+Each micro-batch of facts is stored, and the orders that it touches are summed up twice with
+the expressions of the batch report: with all of their facts, and with those of earlier batches
+only.  The difference goes into a small table of additive report sums.  So a late fact updates
+the order that it belongs to, and other orders are neither read nor summed again.  Facts and
+sums are written under the batch id, so a batch that runs again replaces its own output.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from starwright.functions.scalar import days_between, integral_divide, month_end, truncated_ratio
-from starwright.plans.sales import REPORT_KEYS
-from starwright.session import ship_package
-from starwright.sources.schemas import schema
-from starwright.streaming.common import read_version, run_until_drained, write_version
 
-DELTA_SCHEMA = schema(
-    "year int, month int, country string, category string, sign int, "
-    "total_amount decimal(19,4), tax decimal(19,4), freight decimal(19,4), "
-    "gross_amount decimal(38,4), total_discount decimal(38,4), total_qty bigint, "
-    "ship_days int")
+from starwright.functions.scalar import integral_divide, truncated_ratio
+from starwright.plans.sales import REPORT_KEYS, order_category_rows
+from starwright.sources.schemas import FACT_SALES_SCHEMA, schema
+from starwright.streaming.common import read_batches, read_version, run_until_drained, write_version
 
 SUMS_SCHEMA = schema(
     "year int, month int, country string, category string, order_count bigint, "
     "total decimal(38,4), gross decimal(38,4), disc decimal(38,4), qty bigint, "
     "ship_sum bigint, ship_count bigint, tax decimal(38,4), freight decimal(38,4)")
+_SUMS = [name for name in SUMS_SCHEMA.fieldNames() if name not in REPORT_KEYS]
+
+
+def _sums(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in SUMS_SCHEMA.fields])
+
+
+def report_sums(order_rows: DataFrame) -> DataFrame:
+    """What the orders add to each row of the report."""
+    return _sums(order_rows.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
+                                    "country", "category").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").alias("total"),
+        F.sum("gross_amount").alias("gross"), F.sum("total_discount").alias("disc"), F.sum("total_qty").alias("qty"),
+        F.sum("ship_days").alias("ship_sum"), F.count("ship_days").alias("ship_count"),
+        F.sum("tax").alias("tax"), F.sum("freight").alias("freight")))
 
-STATE_SCHEMA = schema("groups string, tax string, freight string")
-
-_GROUP = ["country", "category", "batch_year", "batch_month"]
-
-
-def fact_lines_with_dimensions(facts: DataFrame, dim_customer: DataFrame,
-                               dim_product: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Stream-static join of facts to country, category and both calendar days."""
-    order_day = F.broadcast(calendar.select(F.col("date_key").alias("order_date_key"),
-                                            F.col("full_date_alternate_key").alias("order_day")))
-    ship_day = F.broadcast(calendar.select(F.col("date_key").alias("ship_date_key"),
-                                           F.col("full_date_alternate_key").alias("ship_day")))
-    joined = (facts.join(dim_customer.select("customer_key", "country"), "customer_key")
-              .join(dim_product.select("product_key", "category"), "product_key")
-              .join(order_day, "order_date_key").join(ship_day, "ship_date_key"))
-    return joined.select(
-        "sales_order_id", "country", "category", "batch_year", "batch_month", "order_day",
-        "total_amount", "tax", "freight",
-        (F.col("unit_price") * F.col("quantity")).cast("decimal(38,4)").alias("gross"),
-        (F.col("discount") * F.col("quantity")).cast("decimal(38,4)").alias("disc"),
-        F.col("quantity").cast("bigint").alias("qty"),
-        days_between(month_end(F.col("batch_year"), F.col("batch_month")),
-                     F.col("ship_day")).alias("ship_day_offset"))
-
-
-def _dec(value) -> Decimal | None:
-    return None if value is None or value == "" else Decimal(str(value))
-
-
-def _max(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(a, b)
-
-
-def _rows(groups: dict, tax, freight, sign: int) -> list[dict]:
-    out = []
-    for g in groups.values():
-        ship = None
-        if g["ship_n"]:
-            total, n = int(g["ship_sum"]), int(g["ship_n"])
-            ship = abs(total) // n * (1 if total >= 0 else -1)
-        day = pd.Timestamp(g["order_day"]) if g["order_day"] else None
-        out.append({
-            "year": int(day.year) if day is not None else None,
-            "month": int(day.month) if day is not None else None,
-            "country": g["country"], "category": g["category"], "sign": sign,
-            "total_amount": _dec(g["total"]), "tax": tax, "freight": freight,
-            "gross_amount": _dec(g["gross"]), "total_discount": _dec(g["disc"]),
-            "total_qty": int(g["qty"]), "ship_days": ship})
-    return out
-
-
-def update_order(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold an order's new facts into its state; emit retractions and new rows."""
-    groups: dict = {}
-    tax = freight = None
-    if state.exists:
-        saved = state.get
-        groups = json.loads(saved[0])
-        tax, freight = _dec(saved[1]), _dec(saved[2])
-    old_rows = _rows(groups, tax, freight, -1)
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            gk = json.dumps([_none(r.country), _none(r.category), _none(r.batch_year),
-                             _none(r.batch_month)])
-            g = groups.setdefault(gk, {"country": _none(r.country), "category": _none(r.category),
-                                       "order_day": None, "total": None, "gross": "0",
-                                       "disc": "0", "qty": 0, "ship_sum": 0, "ship_n": 0})
-            day = None if pd.isna(r.order_day) else str(pd.Timestamp(r.order_day).date())
-            g["order_day"] = _max(g["order_day"], day)
-            g["total"] = str(_max(_dec(g["total"]), _dec(r.total_amount)))
-            g["gross"] = str(Decimal(g["gross"]) + (_dec(r.gross) or 0))
-            g["disc"] = str(Decimal(g["disc"]) + (_dec(r.disc) or 0))
-            g["qty"] = int(g["qty"]) + (0 if pd.isna(r.qty) else int(r.qty))
-            if not pd.isna(r.ship_day_offset):
-                g["ship_sum"] = int(g["ship_sum"]) + int(r.ship_day_offset)
-                g["ship_n"] = int(g["ship_n"]) + 1
-            tax = _max(tax, _dec(r.tax))
-            freight = _max(freight, _dec(r.freight))
-    state.update((json.dumps(groups), "" if tax is None else str(tax),
-                  "" if freight is None else str(freight)))
-    rows = old_rows + _rows(groups, tax, freight, +1)
-    yield pd.DataFrame(rows, columns=DELTA_SCHEMA.fieldNames())
-
-
-def _none(value):
-    if value is None:
-        return None
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return value.item() if hasattr(value, "item") else value
-
-
-def order_deltas(lines: DataFrame) -> DataFrame:
-    """Signed order-row deltas of a stream of dimension-joined fact lines."""
-    ship_package(lines.sparkSession)
-    return lines.groupBy("sales_order_id").applyInPandasWithState(
-        update_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def apply_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Add a batch of signed deltas to the report sums; empty groups drop out."""
-    sign = F.col("sign")
-    batch = deltas.groupBy(*REPORT_KEYS).agg(
-        F.sum(sign).alias("order_count"),
-        F.sum(sign * F.col("total_amount")).alias("total"),
-        F.sum(sign * F.col("gross_amount")).alias("gross"),
-        F.sum(sign * F.col("total_discount")).alias("disc"),
-        F.sum(sign * F.col("total_qty")).alias("qty"),
-        F.sum(F.when(F.col("ship_days").isNotNull(), sign * F.col("ship_days"))).alias("ship_sum"),
-        F.sum(F.when(F.col("ship_days").isNotNull(), sign)).alias("ship_count"),
-        F.sum(sign * F.col("tax")).alias("tax"),
-        F.sum(sign * F.col("freight")).alias("freight"))
-    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in SUMS_SCHEMA.fields])
-    if previous is None:
-        combined = batch
-    else:
-        combined = previous.unionByName(batch).groupBy(*REPORT_KEYS).agg(
-            *[F.sum(c).alias(c) for c in SUMS_SCHEMA.fieldNames() if c not in REPORT_KEYS])
-    return combined.where(F.col("order_count") != 0).select(
-        *[F.col(f.name).cast(f.dataType) for f in SUMS_SCHEMA.fields])
-
-
-def stream_sales_report(spark: SparkSession, lines: DataFrame, store: str,
-                        checkpoint: str) -> None:
+
+def updated_sums(previous: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sums once some orders, which added ``before``, add ``after`` instead; empty rows drop out."""
+    taken = before.select(*REPORT_KEYS, *[(-F.col(c)).alias(c) for c in _SUMS])
+    return _sums(previous.unionByName(after).unionByName(taken).groupBy(*REPORT_KEYS)
+                 .agg(*[F.sum(c).alias(c) for c in _SUMS]).where("order_count <> 0"))
+
+
+def stream_sales_report(spark: SparkSession, facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                        calendar: DataFrame, store: str, checkpoint: str) -> None:
     """Maintain the report sums under ``store`` until the fact stream is drained."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = read_version(spark, store, SUMS_SCHEMA, before=batch_id)
-        write_version(apply_deltas(previous, batch).coalesce(1), store, batch_id)
-
-    run_until_drained(order_deltas(lines).writeStream.foreachBatch(per_batch), checkpoint)
+        write_version(batch.select(*FACT_SALES_SCHEMA.fieldNames()).sort("sales_order_id"), f"{store}/facts", batch_id)
+        new = read_version(spark, f"{store}/facts", FACT_SALES_SCHEMA, before=batch_id + 1)
+        ids = new.select("sales_order_id").distinct()
+        lo, hi = ids.agg(F.min("sales_order_id"), F.max("sales_order_id")).first()
+        # Files are sorted by order, so the range skips most of the earlier facts.
+        earlier = (read_batches(spark, f"{store}/facts", FACT_SALES_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
+                   .where(F.col("sales_order_id").between(lo, hi)).join(ids, "sales_order_id", "left_semi"))
+        before, after = (report_sums(order_category_rows(facts, dim_customer, dim_product, calendar))
+                         for facts in (earlier, earlier.unionByName(new)))
+        previous = read_version(spark, f"{store}/sums", SUMS_SCHEMA, before=batch_id)
+        if previous is None:
+            previous = spark.createDataFrame([], SUMS_SCHEMA)
+        write_version(updated_sums(previous, before, after).coalesce(1), f"{store}/sums", batch_id)
+
+    run_until_drained(facts.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def published_report(spark: SparkSession, store: str) -> DataFrame:
     """The report from the newest sums, with the same columns as the batch report."""
-    sums = read_version(spark, store, SUMS_SCHEMA)
+    sums = read_version(spark, f"{store}/sums", SUMS_SCHEMA)
     if sums is None:
         sums = spark.createDataFrame([], SUMS_SCHEMA)
     return sums.select(
@@ -193,4 +82,3 @@ def published_report(spark: SparkSession, store: str) -> DataFrame:
         truncated_ratio(F.col("tax"), F.col("total")).alias("tax_ratio"),
         truncated_ratio(F.col("freight"), F.col("total")).alias("freight_ratio"),
     ).orderBy(*[F.col(k).asc_nulls_first() for k in REPORT_KEYS])
-

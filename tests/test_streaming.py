@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from starwright.operators.dimensions import current_versions, customer_source, scd2_violations
 from starwright.operators.relational import latest_versions
 from starwright.plans import jobs
+from starwright.plans.sales import sales_report_star
 from starwright.plans.scenario import RUN_I_TIME, RUN_II_TIME, two_run_warehouse
 from starwright.sources import extracts as X
 from starwright.sources.schemas import SOURCE_SCHEMAS
 from starwright.sources.tables import SourceTables
 from starwright.streaming import dimensions as SD
 from starwright.streaming import facts as SF
+from starwright.streaming import report as SR
 from starwright.streaming.jobs import stream_sales_report
 from starwright.streaming.staging import stream_stage_order_detail
 
@@ -83,6 +85,36 @@ def test_report_stream_matches_batch_report(spark, sf_small):
     assert [tuple(r) for r in streamed.collect()] == [tuple(r) for r in batch.collect()]
 
 
+def test_report_stream_follows_late_facts(spark, sf_small):
+    """The report equals the batch report after each wave, also where one order arrives in two."""
+    w = two_run_warehouse(spark, sf_small)
+    facts, dims = w.fact_sales(), (w.dim_customer(), w.dim_product(), w.calendar())
+    work, folder = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for wave in range(3):
+        facts.where(F.col("sales_order_detail_id") % 3 == wave).coalesce(2).write.mode("append").parquet(folder)
+        arriving = spark.readStream.schema(facts.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        SR.stream_sales_report(spark, arriving, *dims, f"{work}/out", f"{work}/ck")
+        batch = sales_report_star(facts.where(F.col("sales_order_detail_id") % 3 <= wave), *dims)
+        assert SR.published_report(spark, f"{work}/out").collect() == batch.collect()
+
+
+def test_newer_version_without_header_withdraws_a_fact(spark, sf_small):
+    """A made-up later version of a loaded line names an order that does not exist."""
+    src, w = SourceTables.load(spark, sf_small), two_run_warehouse(spark, sf_small)
+    line = w.fact_sales([w.state().current_run()]).first()["sales_order_detail_id"]
+    rows = src.order_detail.where(F.col("sales_order_detail_id") == line)
+    later = rows.withColumn("order_id", F.lit(-1).cast("long")).withColumn(
+        "modified_date", F.lit(RUN_II_TIME).cast("timestamp_ntz"))
+    work, folder = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for wave, facts in ((rows, 1), (later, 0)):
+        wave.coalesce(1).write.mode("append").parquet(folder)
+        SF.stream_fact_append(spark, _stream(spark, folder, "order_detail"), w.staging("stg_order_header"),
+                              w.dim_customer(), current_versions(w.dim_product()), w.calendar(),
+                              f"{work}/out", f"{work}/ck", RUN_I_TIME, RUN_II_TIME)
+        assert SF.published_facts(spark, f"{work}/out").count() == facts
+    assert SF.published_rejects(spark, f"{work}/out").isEmpty()
+
+
 def test_customer_stream_keeps_latest_and_stable_keys(spark, sf_small):
     src = SourceTables.load(spark, sf_small)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
