@@ -21,6 +21,8 @@ LETTERS = byte_set((97, 122), (128, 255))
 #: Documents that the model is fitted on, at most, and their length in characters, at most.
 TRAINING_ROWS = 3_000
 TRAINING_CHARS = 10_000
+#: Training documents of one language, at most.  Spark keeps so few rows of a group before it shuffles them.
+LANGUAGE_ROWS = 1_000
 TABLE_BITS = 18
 #: Words decoded at once, and the words around them that are decoded for context.
 WINDOW, CONTEXT = 64, 8
@@ -186,7 +188,7 @@ def training_texts(docs: DataFrame) -> DataFrame:
     turn = F.xxhash64("doc_id", F.lit(13))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "doc_id"))
     picked = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", turn.alias("turn"))
-              .withColumn("nth", nth).where(F.col("nth") <= TRAINING_ROWS)
+              .withColumn("nth", nth).where(F.col("nth") <= LANGUAGE_ROWS)
               .orderBy("nth", "turn", "lang").limit(TRAINING_ROWS).select("doc_id", "lang").distinct())
     return (docs.select("doc_id", F.left("text", F.lit(TRAINING_CHARS)).alias("text"))
             .join(F.broadcast(picked), "doc_id").orderBy(turn, "doc_id", "text").limit(TRAINING_ROWS)
