@@ -91,6 +91,42 @@ def rank_within_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
         (F.col("_sw_pos") - F.col("_sw_first") + F.lit(1)).cast("int").alias(out))
 
 
+def as_of_join(df: DataFrame, history: DataFrame, key: str, time: str, history_time: str,
+               values: Sequence[str], out: str) -> DataFrame:
+    """Add the state that ``history`` had for each row's ``key`` at the row's ``time``.
+
+    ``out`` is a struct of ``values`` from the history row with the greatest ``history_time``
+    at or before ``time``, or NULL if there is none.  History rows of one key and time are copies.
+
+    Both sides are sorted together by key and time over range buckets, so a key that holds a
+    large share of the rows is spread over many tasks.  Within a bucket each row takes the last
+    state before it.  Only the first key of a bucket can have begun in an earlier one, so at most
+    one state for each bucket is carried over.
+    """
+    shared_dir(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    states = (history.where(F.col(key).isNotNull() & F.col(history_time).isNotNull())
+              .select(F.col(key).alias("_sw_key"), F.col(history_time).alias("_sw_time"),
+                      F.struct(*values).alias("_sw_state")))
+    rows = df.select(F.col(key).alias("_sw_key"), F.col(time).alias("_sw_time"),
+                     F.struct(*df.columns).alias("_sw_row"))
+    is_row = F.col("_sw_row").isNotNull()
+    # Range bounds are drawn anew for each run of a plan, so the buckets are fixed here.
+    ranged = (states.unionByName(rows, allowMissingColumns=True)
+              .repartitionByRange(n, "_sw_key", "_sw_time", is_row, F.xxhash64("_sw_row"))
+              .withColumn(_BUCKET, F.spark_partition_id()).checkpoint())
+    ends = ranged.groupBy("_sw_key", _BUCKET).agg(
+        F.max_by("_sw_state", F.when(~is_row, F.col("_sw_time"))).alias("_sw_end"))
+    earlier = Window.partitionBy("_sw_key").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ends.select("_sw_key", _BUCKET, F.last("_sw_end", True).over(earlier).alias("_sw_carried"))
+               .where("_sw_carried IS NOT NULL"))
+    before = (Window.partitionBy(_BUCKET, "_sw_key").orderBy("_sw_time", is_row)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.withColumn("_sw_state", F.last("_sw_state", True).over(before)).where(is_row)
+            .join(F.broadcast(carried), ["_sw_key", _BUCKET], "left")
+            .select("_sw_row.*", F.coalesce("_sw_state", "_sw_carried").alias(out)))
+
+
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows in ``order``; each task keeps only its own top ``n``."""
     return df.orderBy(*order).limit(n)
