@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.decontamination import benchmark_match
+from starwright.llm.decontamination import benchmark_matches, text_key
 from starwright.llm.exact import exact_groups
 from starwright.llm.near import near_groups
 from starwright.llm.packing import pack, vocabulary
@@ -43,8 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, src_dir: str) -> Data
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, src_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = benchmark_match(docs, read(spark, src_dir, "benchmark"))
-    return docs.where(F.size(found["spans"]) == 0)
+    found = benchmark_matches(docs, read(spark, src_dir, "benchmark")).where(F.size("spans") > 0)
+    hit = found.select(F.col("text_key").alias("hit_key")).distinct()
+    return docs.join(hit, text_key(docs["text"]) == hit["hit_key"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, src_dir: str) -> DataFrame:

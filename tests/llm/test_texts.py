@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starwright.llm import extraction, language, packing, quality, quotes, toxicity
-from starwright.llm.decontamination import benchmark_match
+from starwright.llm.decontamination import benchmark_matches
 
 ITEM = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
 
@@ -23,12 +26,36 @@ def test_benchmark_windows_are_found_whole(spark):
         "doc_id long, text string, m int")
     items = spark.createDataFrame([(10, ITEM), (10, ITEM), (11, "short item"), (12, None), (13, "solo"),
                                    (None, "here")], "item_id long, text string")
-    found = {r.doc_id: (r.f.n_words, r.f.spans, r.f.items)
-             for r in docs.select("doc_id", benchmark_match(docs, items).alias("f")).collect()}
+    found = {r.doc_id: (r.n_words, r.spans, r.items) for r in benchmark_matches(docs, items).collect()}
     assert found == {1: (14, [1, 13], [10]), 2: (9, [], []), 3: (4, [0, 2, 3, 4], [11, 13]),
                      4: (0, [], []), 5: (0, [], []), 6: (4, [0, 4], [11])}
-    nothing = benchmark_match(docs, items.limit(0))
-    assert docs.where(F.size(nothing["spans"]) > 0).isEmpty()
+    assert benchmark_matches(docs, items.limit(0)).where(F.size("spans") > 0).isEmpty()
+    assert benchmark_matches(docs.limit(0), items).isEmpty()
+
+
+def test_benchmark_matches_equal_a_search_for_every_window(spark):
+    """Texts over three words, so that windows overlap, repeat and share their shingles."""
+    rng = random.Random(3)
+    text = lambda most: " ".join(rng.choice(["a", "B", "é"]) for _ in range(rng.randrange(most)))
+    docs = [(i % 70 or None, text(40)) for i in range(80)] + [(7, text(4000)), (8, None)]
+    items = [(i % 25, text(9)) for i in range(30)]
+    cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").replace("B", "b"))
+    windows = {(i, tuple(w[at:at + 5])) for i, t in items if (w := cut(t)) for at in range(max(len(w) - 4, 1))}
+
+    def expected(doc_id, t):
+        words, hit, ids = cut(t), set(), set()
+        for item, window in windows:
+            for at in range(len(words) - len(window) + 1):
+                if tuple(words[at:at + len(window)]) == window:
+                    hit.update(range(at, at + len(window)))
+                    ids.add(item)
+        return doc_id, len(words), tuple(sorted(hit)), tuple(sorted(ids))
+
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string").withColumn("window", F.lit(1)),
+                            spark.createDataFrame(items, "item_id long, text string"), 5).collect()
+    covered = lambda s: tuple(i for lo, hi in zip(s[::2], s[1::2]) for i in range(lo, hi))
+    assert Counter((r.doc_id, r.n_words, covered(r.spans), tuple(r["items"])) for r in got) == Counter(
+        expected(*doc) for doc in docs)
 
 
 def test_packing_is_an_exact_round_trip(spark):
