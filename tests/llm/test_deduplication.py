@@ -140,3 +140,16 @@ def test_maximal_repeats_have_all_occurrences():
     found = {(length, tuple(sorted(at.tolist()))) for length, at in repeats.maximal_repeats(
         data, starts, np.full(len(data), len(data)), before, least=3)}
     assert found == {(4, (1, 8)), (3, (1, 8, 15))}
+
+
+def test_contaminated_documents_leave_the_corpus(spark, tmp_path):
+    """Copies of a contaminated text go as well, whatever their id; other rows and columns stay."""
+    passage = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, passage, "x"), (None, "clean", "y")], "item_id long, text string, hit_key string"
+                          ).write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"so: {passage}!", "a"), (None, f"so: {passage}!", "b"), (2, "clean text", "c"), (2, "clean text", "c"),
+            (None, None, None), (3, "", "d"), (4, "one two three four five six seven eight nine", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hit_key string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[2:], key=str)
