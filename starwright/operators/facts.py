@@ -44,13 +44,14 @@ def resolve_lines(lines: DataFrame, dim_customer: DataFrame, open_products: Data
     """Attach the four keys to windowed lines and name the first failed lookup.
 
     A NULL ship date is read as the order date.  ``reason`` is NULL for a
-    line that becomes a fact.
+    line that becomes a fact.  ``dim_customer`` and ``open_products`` have one
+    row per customer and product, so a best seller's lines can be split.
     """
     out = lines.withColumn("ship_date_clean", F.coalesce("ship_date", "order_date"))
     out = lookup(out, dim_customer, "customer_id", "customer_alt_key", "customer_key",
-                 "customer_key")
+                 "customer_key", unique=True)
     out = lookup(out, open_products, "product_id", "product_alt_key", "product_key",
-                 "product_key")
+                 "product_key", unique=True)
     out = lookup_date_key(out, "order_date", calendar, "order_date_key")
     out = lookup_date_key(out, "ship_date_clean", calendar, "ship_date_key")
     reason = (F.when(F.col("customer_key").isNull(), F.lit(REASON_CUSTOMER))

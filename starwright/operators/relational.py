@@ -157,15 +157,17 @@ def differs_null_as_default(new: Column, old: Column, default: Column) -> Column
 
 
 def lookup(df: DataFrame, ref: DataFrame, left_key: str, ref_key: str,
-           value: str, out: str) -> DataFrame:
+           value: str, out: str, unique: bool = False) -> DataFrame:
     """Left equi-lookup of one value; a miss leaves ``out`` NULL.
 
     The reference is first reduced to one row per key (its smallest value),
-    so duplicate reference keys never multiply the looked-up rows.  Spark
-    broadcasts the reduced side when its measured size allows and otherwise
-    plans a sort-merge join, with AQE splitting skewed keys.
+    so duplicate reference keys never multiply the looked-up rows.  With
+    ``unique`` its keys are known not to repeat, and it is joined as it is: only
+    then can AQE split a key that holds a large share of ``df``.
     """
-    reduced = ref.groupBy(F.col(ref_key).alias("_sw_lk")).agg(F.min(value).alias(out))
+    reduced = ref.select(F.col(ref_key).alias("_sw_lk"), F.col(value).alias(out))
+    if not unique:
+        reduced = reduced.groupBy("_sw_lk").agg(F.min(out).alias(out))
     return (df.join(reduced, F.col(left_key) == F.col("_sw_lk"), "left")
             .drop("_sw_lk"))
 

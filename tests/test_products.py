@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.relational import as_of_join
+from starwright.operators.relational import as_of_join, lookup
 from starwright.plans import product_sql, products
 from starwright.plans.scenario import two_run_warehouse
 from tests.compare import assert_same_rows
@@ -41,6 +41,26 @@ def test_as_of_join_equals_a_search_through_the_history(spark):
     assert got == {i: expected(k, at) for i, k, at in rows}
 
 
+def test_lookup_of_unique_keys_splits_a_hot_key(spark):
+    """One of 100 keys holds nine tenths of the rows."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        lines = spark.range(0, 400_000, 1, 8).selectExpr("id", "if(id % 10 > 0, 7, id % 100) AS product")
+        keys = spark.range(100).selectExpr("id AS alt", "id + 1000 AS key")
+        found = lookup(lines, keys, "product", "alt", "key", "found", unique=True)
+        rows = found.toPandas()
+        assert len(rows) == 400_000 and (rows["found"] == rows["product"] + 1000).all()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_companions_compare_fractions_and_count_repeats_once(spark):
     """Product 1 shares one of two orders with 2 and with 3, and one of three with 4; 5 is always alone."""
     orders = {1: [1, 1, 2, 3], 2: [1, 4], 3: [4], 4: [5]}
