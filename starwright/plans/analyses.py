@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from starwright.functions.scalar import truncated_ratio
 from starwright.operators.dimensions import equals_ignoring_case_and_trailing_blanks
 from starwright.operators.quality import star_key_checks
+from starwright.operators.relational import global_row_number
 from starwright.plans.scenario import RUN_I_SEQ, RUN_II_SEQ, RUN_II_TIME, two_run_warehouse
+from starwright.session import new_work_folder
 from starwright.sources.schemas import SOURCE_SCHEMAS
 from starwright.sources.tables import read_source, source_path
 
-TIME_LEVELS = ("all", "year", "quarter", "month")
-PLACE_LEVELS = ("all", "country")
-PRODUCT_LEVELS = ("all", "category", "sub_category")
-
 
 def margin_by_quarter(facts: DataFrame, dim_product: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sales, cost and margin per quarter, category and sub-category.
@@ -47,53 +45,76 @@ def margin_by_quarter(facts: DataFrame, dim_product: DataFrame, calendar: DataFr
         "lines_without_cost")
 
 
+def _cells(month: Column, place: Column, category: Column, kind: Column) -> Column:
+    """The cells that a finest member lies in, one for each combination of levels, as numbers.
+
+    A number holds the month as year, quarter and two digits of the month, the place and the
+    product member.  Coarser levels have zeros in their stead, and a category is an even number.
+    """
+    times = [F.lit(0).cast("long"), month - month % 1000, month - month % 100, month]
+    return F.array(*[F.shiftleft(t, 42) + F.shiftleft(p, 22) + q for t in times
+                     for p in (F.lit(0).cast("long"), place) for q in (F.lit(0).cast("long"), 2 * category, 2 * kind + 1)])
+
+
+def _numbered(df: DataFrame, columns: list[str], out: str, bits: int) -> DataFrame:
+    """The different members of a dimension with numbers from 1 that fit ``bits``."""
+    numbered = global_row_number(df.select(columns).distinct(), columns, out)
+    return numbered.withColumn(out, F.when(F.col(out) < 1 << bits, F.col(out)).otherwise(
+        F.raise_error(F.lit(f"a cube has fewer than {1 << bits} members of {', '.join(columns)}")).cast("long")))
+
+
 def cube(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
          calendar: DataFrame) -> DataFrame:
     """Sales at every combination of the time, place and product levels.
 
-    Facts are first summed per order and finest member.  Each of these rows then enters its
-    cell at all levels, where an order's total counts once.
+    Amounts add up from the finest members.  An order or a customer counts once in each of its
+    cells, so its different finest members are gathered first, and the cells follow from them
+    within the task.  No row is repeated for its levels before a shuffle.
     """
-    days = calendar.select(F.col("date_key").alias("order_date_key"), "calendar_year",
-                           "calendar_quarter", "month_number_of_year")
-    finest = ["calendar_year", "calendar_quarter", "month_number_of_year", "country", "category",
-              "sub_category"]
-    rows = (facts.join(dim_customer.select("customer_key", "country"), "customer_key")
-            .join(dim_product.select("product_key", "category", "sub_category"), "product_key")
-            .join(F.broadcast(days), "order_date_key")
-            .groupBy("sales_order_id", "customer_key", *finest)
-            .agg(F.sum("quantity").alias("quantity"), F.sum("line_total").alias("net_sales"),
-                 F.max("total_amount").alias("order_total"))
-            .withColumn("order_total", F.max("order_total").over(Window.partitionBy("sales_order_id"))))
-    levels = {"time_level": TIME_LEVELS, "place_level": PLACE_LEVELS, "product_level": PRODUCT_LEVELS}
-    for name, values in levels.items():
-        rows = rows.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
-
-    def member(column: str, level: str, *shown_at: str) -> Column:
-        return F.when(F.col(level).isin(*shown_at), F.col(column)).alias(column)
-
-    cell = [*levels, *finest]
-    orders = (rows.select(
-        "sales_order_id", "customer_key", "quantity", "net_sales", "order_total", *levels,
-        member("calendar_year", "time_level", "year", "quarter", "month"),
-        member("calendar_quarter", "time_level", "quarter", "month"),
-        member("month_number_of_year", "time_level", "month"),
-        member("country", "place_level", "country"),
-        member("category", "product_level", "category", "sub_category"),
-        member("sub_category", "product_level", "sub_category"))
-        .groupBy("sales_order_id", *cell)
-        .agg(F.sum("quantity").alias("quantity"), F.sum("net_sales").alias("net_sales"),
-             F.max("order_total").alias("order_total"),
-             F.collect_set("customer_key").alias("customers")))
-    # An order edited between two runs can name two customers; its sums go with the first.
-    split = orders.select("*", F.posexplode("customers").alias("at", "customer_key"))
-    first = F.col("at") == 0
-    return split.groupBy(*cell).agg(
-        F.count(F.when(first, 1)).alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.sum(F.when(first, F.col("quantity"))).cast("bigint").alias("quantity"),
-        F.sum(F.when(first, F.col("net_sales"))).cast("decimal(38,4)").alias("net_sales"),
-        F.sum(F.when(first, F.col("order_total"))).cast("decimal(38,4)").alias("order_total"))
+    places = _numbered(dim_customer, ["country"], "place", 20)
+    kinds = _numbered(dim_product, ["category", "sub_category"], "kind", 21).withColumn(
+        "category_number", F.min("kind").over(Window.partitionBy("category")))
+    customers = dim_customer.select("customer_key", F.col("country").alias("c")).join(
+        F.broadcast(places), F.col("c").eqNullSafe(F.col("country"))).select("customer_key", "place")
+    products = dim_product.select("product_key", F.col("category").alias("c"), F.col("sub_category").alias("s")).join(
+        F.broadcast(kinds), F.col("c").eqNullSafe(F.col("category")) & F.col("s").eqNullSafe(F.col("sub_category"))
+    ).select("product_key", "category_number", "kind")
+    month = F.expr("calendar_year * 1000L + calendar_quarter * 100 + month_number_of_year")
+    days = calendar.select(F.col("date_key").alias("order_date_key"), month.alias("month"))
+    finest = ["month", "place", "category_number", "kind"]
+    folder = new_work_folder(facts.sparkSession, "cube-sales")
+    (facts.join(products, "product_key").join(F.broadcast(days), "order_date_key").join(customers, "customer_key")
+     .select("sales_order_id", "customer_key", *finest, "quantity", "line_total", "total_amount")
+     .write.parquet(folder))
+    sold = facts.sparkSession.read.parquet(folder)
+
+    members = F.sort_array(F.collect_set(F.struct(*finest))).alias("members")
+    cell = F.explode(F.array_distinct(F.flatten(F.transform("members", lambda m: _cells(*(m[c] for c in finest)))))).alias("cell")
+    # Orders with the same members are summed up first, so that their cells are listed once.
+    orders = (sold.groupBy("sales_order_id").agg(members, F.max("total_amount").alias("total"))
+              .groupBy("members").agg(F.count(F.lit(1)).alias("order_count"), F.sum("total").alias("order_total"))
+              .select(cell, "order_count", "order_total"))
+    buyers = sold.groupBy("customer_key").agg(members).select(cell, F.lit(1).alias("customer_count"))
+    amounts = (sold.groupBy(*finest).agg(F.sum("quantity").alias("quantity"), F.sum("line_total").alias("net_sales"))
+               .select(F.explode(_cells(*map(F.col, finest))).alias("cell"), "quantity", "net_sales"))
+    sums = {"order_count": "bigint", "customer_count": "bigint", "quantity": "bigint",
+            "net_sales": "decimal(38,4)", "order_total": "decimal(38,4)"}
+    cells = (reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), (
+        part.groupBy("cell").agg(*[F.sum(c).alias(c) for c in part.columns[1:]]) for part in (orders, buyers, amounts)))
+        .groupBy("cell").agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+        .withColumn("t", F.shiftright("cell", 42)).withColumn("p", F.shiftright("cell", 22) % (1 << 20))
+        .withColumn("q", F.col("cell") % (1 << 22)))
+    t, p, q = F.col("t"), F.col("p"), F.col("q")
+    named = (cells.join(F.broadcast(places), p == F.col("place"), "left")
+             .join(F.broadcast(kinds), F.shiftright(q, 1) == F.col("kind"), "left"))
+    return named.select(
+        F.when(t == 0, "all").when(t % 1000 == 0, "year").when(t % 100 == 0, "quarter").otherwise("month").alias("time_level"),
+        F.when(p == 0, "all").otherwise("country").alias("place_level"),
+        F.when(q == 0, "all").when(q % 2 == 0, "category").otherwise("sub_category").alias("product_level"),
+        F.when(t > 0, F.expr("int(t div 1000)")).alias("calendar_year"),
+        F.when(t % 1000 > 0, F.expr("int(t % 1000 div 100)")).alias("calendar_quarter"),
+        F.when(t % 100 > 0, (t % 100).cast("int")).alias("month_number_of_year"),
+        "country", "category", F.when(q % 2 == 1, F.col("sub_category")).alias("sub_category"), *sums)
 
 
 def address_versions(addresses: DataFrame, history: DataFrame, until: dt.datetime) -> DataFrame:

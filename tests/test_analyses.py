@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal as Dec
 
 import pytest
@@ -50,6 +51,13 @@ def test_cube_counts_each_order_total_once_per_cell(star):
     assert cells[("month", "all", "all", 2024, 1, 1, None, None, None)] == (1, 1, 3, Dec(80), Dec(110))
 
 
+def test_cube_repeats_no_customer_for_each_cell_in_a_shuffle(star):
+    plan = A.cube(*star)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert any("customer_key" in k for k in keys)
+    assert all("," not in k for k in keys if "customer_key" in k or "sales_order_id" in k)
+
+
 def test_address_versions_open_on_any_change_and_abut(spark):
     columns = ("address_id bigint, address_line1 string, city string, state_province string, "
                "country_region string, modified_date timestamp_ntz")
