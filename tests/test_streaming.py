@@ -22,7 +22,9 @@ from starwright.sources.schemas import SOURCE_SCHEMAS
 from starwright.sources.tables import SourceTables
 from starwright.streaming import dimensions as SD
 from starwright.streaming import facts as SF
+from starwright.streaming import jobs as stream_jobs
 from starwright.streaming import report as SR
+from starwright.streaming.common import batch_versions
 from starwright.streaming.jobs import stream_sales_report
 from starwright.streaming.staging import stream_stage_order_detail
 
@@ -138,6 +140,22 @@ def test_customer_stream_keeps_latest_and_stable_keys(spark, sf_small):
     assert _rows(got) == _rows(expected)
 
 
+def test_small_files_share_a_batch(spark, monkeypatch):
+    """Four made-up customers that arrive in four files are merged into the dimension at once."""
+    source, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for table, columns in SOURCE_SCHEMAS.items():
+        spark.createDataFrame([], columns).write.parquet(f"{source}/{table}.parquet")
+    columns = SOURCE_SCHEMAS["shop_customer"]
+    made_up = {"first_name": "Ann", "modified_date": dt.datetime(2024, 1, 1)}
+    for i in range(1, 5):
+        row = tuple(i if f.name == "customer_id" else made_up.get(f.name) for f in columns.fields)
+        spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(f"{source}/shop_customer.parquet")
+    monkeypatch.setattr(stream_jobs, "new_work_folder", lambda *_: work)
+    found = stream_jobs.stream_customer_upsert(spark, source)
+    assert sorted(r["customer_alt_key"] for r in found.collect()) == [1, 2, 3, 4]
+    assert batch_versions(spark, f"{work}/dim_customer") == [0]
+
+
 def test_product_versions_do_not_depend_on_arrival(spark, sf_small):
     src = SourceTables.load(spark, sf_small)
     found = []
