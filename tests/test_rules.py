@@ -206,6 +206,19 @@ def test_fact_lookups_and_reject_reasons(spark):
     assert 60 not in got  # dated after the job time: outside the window
 
 
+def test_customers_are_looked_up_once_per_order(spark):
+    day, one = dt.datetime(2024, 3, 1), Dec("1.0000")
+    headers = spark.createDataFrame([(i, c, day, day, 2024, 3, one, one, one, one, day) for i, c in ((1, 100), (2, 999))],
+                                    HEADERS)
+    lines = spark.createDataFrame([(i, i // 10, 7, one, one, Dec("0"), one, day) for i in (10, 11, 20)], LINES)
+    customers = spark.createDataFrame([(1, 100, *([None] * 9))], DIM_CUSTOMER_SCHEMA)
+    products = spark.createDataFrame([_dim_row(1, 7, START)], DIM_PRODUCT_SCHEMA)
+    keyed = FX.windowed_lines(headers, lines, dt.datetime(2022, 12, 30), J, customers)
+    assert {r["sales_order_detail_id"]: r["customer_key"] for r in keyed.collect()} == {10: 1, 11: 1, 20: None}
+    resolved = FX.resolve_lines(keyed, customers, products, dim_date(spark))
+    assert {r["sales_order_detail_id"]: r["reason"] for r in resolved.collect()} == {10: None, 11: None, 20: "customer"}
+
+
 def test_small_report_case(spark):
     # Two orders of one country in batch 2023-01, computed by hand.
     calendar = dim_date(spark, dt.date(2023, 1, 1), dt.date(2023, 2, 28))
