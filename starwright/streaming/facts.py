@@ -42,13 +42,10 @@ def resolve_batch(lines: DataFrame, headers: DataFrame, dim_customer: DataFrame,
     A line without a header in the window is stored as excluded, so that it replaces the
     outcome of its earlier versions.
     """
-    windowed = extract_incremental(lines, since, until)
-    latest = latest_versions(windowed, ["sales_order_detail_id"])
-    modified = latest.select("sales_order_detail_id", "modified_date")
-    joined = FX.windowed_lines(headers, latest, since, until)
-    resolved = FX.resolve_lines(joined, dim_customer, open_products, calendar)
-    out = modified.join(resolved, "sales_order_detail_id", "left").withColumn(
-        "reason", F.when(F.col("sales_order_id").isNull(), F.lit(EXCLUDED)).otherwise(F.col("reason")))
+    joined = FX.windowed_lines(headers, extract_incremental(lines, since, until), since, until,
+                               dim_customer, keep_unmatched=True)
+    out = FX.resolve_lines(joined, dim_customer, open_products, calendar).withColumn(
+        "reason", F.when(F.col("order_date").isNull(), F.lit(EXCLUDED)).otherwise(F.col("reason")))
     return out.select(
         "sales_order_id", "sales_order_detail_id", "batch_month", "batch_year",
         "order_date_key", "ship_date_key", "sub_total", "freight",
@@ -74,18 +71,19 @@ def stream_fact_append(spark: SparkSession, lines: DataFrame, headers: DataFrame
     run_until_drained(lines.writeStream.foreachBatch(per_batch), checkpoint)
 
 
-def latest_outcomes(spark: SparkSession, store: str) -> DataFrame:
-    """Per line id, the outcome of its latest arrived version."""
+def latest_outcomes(spark: SparkSession, store: str, columns: list[str]) -> DataFrame:
+    """Per line id, ``columns`` and reason of the outcome of its latest arrived version."""
     stored = read_batches(spark, store, RESOLVED_SCHEMA)
-    return latest_versions(stored.drop("batch"), ["sales_order_detail_id"])
+    return latest_versions(stored.select(*columns, "reason", "modified_date"), ["sales_order_detail_id"])
 
 
 def published_facts(spark: SparkSession, store: str) -> DataFrame:
-    out = latest_outcomes(spark, store).where(F.col("reason").isNull())
-    return out.select(*FACT_SALES_SCHEMA.fieldNames())
+    columns = FACT_SALES_SCHEMA.fieldNames()
+    return latest_outcomes(spark, store, columns).where(F.col("reason").isNull()).select(*columns)
 
 
 def published_rejects(spark: SparkSession, store: str) -> DataFrame:
-    out = latest_outcomes(spark, store).where(F.col("reason") != EXCLUDED)
+    columns = [c for c in FACT_REJECTS_SCHEMA.fieldNames() if c != "error_description"]
+    out = latest_outcomes(spark, store, columns).where(F.col("reason") != EXCLUDED)
     return out.withColumnRenamed("reason", "error_description").select(
         *FACT_REJECTS_SCHEMA.fieldNames())
