@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.relational import (latest_versions, load_window, lookup,
+from starwright.operators.relational import (gathered, latest_versions, load_window, lookup,
                                              lookup_date_key)
 from starwright.sources.schemas import FACT_REJECTS_SCHEMA, FACT_SALES_SCHEMA
 
@@ -24,6 +24,40 @@ REASON_SHIP_DATE = "ship date"
 FACT_KEY = ("sales_order_id", "sales_order_detail_id")
 
 
+def latest_lines_by_order(lines: DataFrame) -> DataFrame:
+    """The latest version of each line, with the lines of an order in one partition.
+
+    Whole lines are shuffled once, by their order, where the join with the headers needs them.
+    The versions of a line are compared there too.  Only a line that moved to another order has
+    versions elsewhere: the orders that it left are found from the ids and times alone, and a
+    row without values tells each of them that the line is gone.
+    """
+    order, line = FACT_KEY
+    newest = F.max_by(order, "modified_date").over(Window.partitionBy(line))
+    gone = (lines.select(*FACT_KEY, "modified_date").withColumn("_newest", newest)
+            .where(~F.col(order).eqNullSafe(F.col("_newest"))).select(*FACT_KEY, F.lit(True).alias("_gone")))
+    others = [c for c in lines.columns if c not in FACT_KEY]
+    states = lines.withColumn("_gone", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+    return (gathered(states, order, lines.count()).groupBy(*FACT_KEY)
+            .agg(F.max_by(F.struct(*others), "modified_date").alias("_latest"), F.bool_or("_gone").alias("_gone"))
+            .where(~F.col("_gone"))
+            .select(*(c if c in FACT_KEY else F.col(f"_latest.{c}").alias(c) for c in lines.columns)))
+
+
+def facts_with_customer(facts: DataFrame, stored: DataFrame, dim_customer: DataFrame, value: str) -> DataFrame:
+    """``facts`` with one column of their customer, and all facts of an order in one partition.
+
+    The customers are looked up for each order of ``stored``, the facts as they were read, by two
+    ids, so a fact is shuffled only once.  ``dim_customer`` has one row for each customer.
+    """
+    order, key = FACT_KEY[0], "customer_key"
+    buyers = (stored.select(order, key).distinct().join(dim_customer.select(key, F.col(value).alias("value")), key)
+              .groupBy(order).agg(F.collect_list(F.struct(key, "value")).alias("_buyers")))
+    buyer = F.get(F.filter("_buyers", lambda b: b[key] == F.col(key)), F.lit(0))
+    return (gathered(facts, order, stored.count()).join(buyers, order, "left")
+            .withColumn(value, buyer["value"]).drop("_buyers"))
+
+
 def windowed_lines(headers: DataFrame, lines: DataFrame, since: dt.datetime,
                    until: dt.datetime, dim_customer: DataFrame | None = None,
                    keep_unmatched: bool = False) -> DataFrame:
@@ -41,11 +75,12 @@ def windowed_lines(headers: DataFrame, lines: DataFrame, since: dt.datetime,
         ["sales_order_id"]).drop("modified_date")
     h = load_window(h, "order_date", since, until)
     if dim_customer is not None:
-        h = _with_customer_key(h, dim_customer)
-    line = latest_versions(lines.select(
+        # Only two ids of an order travel to its customer and back.
+        h = h.join(_with_customer_key(h.select("sales_order_id", "customer_id"), dim_customer).drop("customer_id"),
+                   "sales_order_id")
+    line = latest_lines_by_order(lines.select(
         "sales_order_detail_id", F.col("order_id").alias("sales_order_id"), "product_id",
-        "order_qty", "unit_price", "unit_price_discount", "line_total", "modified_date"),
-        ["sales_order_detail_id"])
+        "order_qty", "unit_price", "unit_price_discount", "line_total", "modified_date"))
     if keep_unmatched:
         return line.join(h, "sales_order_id", "left")
     return line.drop("modified_date").join(h, "sales_order_id")
@@ -63,12 +98,13 @@ def resolve_lines(lines: DataFrame, dim_customer: DataFrame, open_products: Data
     A NULL ship date is read as the order date.  ``reason`` is NULL for a
     line that becomes a fact.  ``dim_customer`` and ``open_products`` have one
     row per customer and product, so a best seller's lines can be split.  Lines that
-    have their ``customer_key`` from :func:`windowed_lines` keep it.
+    have their ``customer_key`` from :func:`windowed_lines` keep it.  The two keys of each open
+    product are broadcast: a catalogue is small beside its sales, which stay where they are.
     """
     out = lines.withColumn("ship_date_clean", F.coalesce("ship_date", "order_date"))
     if "customer_key" not in lines.columns:
         out = _with_customer_key(out, dim_customer)
-    out = lookup(out, open_products, "product_id", "product_alt_key", "product_key",
+    out = lookup(out, F.broadcast(open_products), "product_id", "product_alt_key", "product_key",
                  "product_key", unique=True)
     out = lookup_date_key(out, "order_date", calendar, "order_date_key")
     out = lookup_date_key(out, "ship_date_clean", calendar, "ship_date_key")

@@ -143,7 +143,8 @@ def load_run(spark: SparkSession, warehouse: Warehouse, sources: SourceTables, *
             raise LoadValidationError(f"fact validation failed: {problems}")
         warehouse.write_rejects(run, FX.reject_rows(resolved, dt.datetime.now()))
         checkpoint("rejects")
-        warehouse.write_facts(run, FX.fact_rows(resolved))
+        facts = FX.fact_rows(resolved)
+        warehouse.write_facts(run, facts, rows=facts.count())
         checkpoint("facts")
     finally:
         resolved.unpersist()
