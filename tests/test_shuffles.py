@@ -3,9 +3,32 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
+
+from starwright.functions.calendar import dim_date
 from starwright.operators.facts import latest_lines_by_order
 from starwright.operators.relational import ROWS_PER_TASK, gathered
+from starwright.plans import sales
+from starwright.sources.schemas import DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, FACT_SALES_SCHEMA
+
+THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables that are too large to broadcast."""
+    before = spark.conf.get(THRESHOLD)
+    spark.conf.set(THRESHOLD, "-1")
+    yield
+    spark.conf.set(THRESHOLD, before)
+
+
+def _shuffles(df, capsys) -> list[str]:
+    """The columns of each hash exchange in the plan."""
+    df.explain("formatted")
+    return re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning", capsys.readouterr().out)
 
 
 def test_a_moved_line_counts_in_its_newest_order_only(spark):
@@ -21,3 +44,12 @@ def test_a_moved_line_counts_in_its_newest_order_only(spark):
 def test_a_large_table_gets_more_partitions(spark):
     rows = spark.range(10)
     assert gathered(rows, "id", 100 * ROWS_PER_TASK).rdd.getNumPartitions() == 101
+
+
+def test_the_star_report_shuffles_prices_once(spark, large_tables, capsys):
+    none = spark.sparkContext.emptyRDD()
+    facts, customers, products = (spark.createDataFrame(none, s) for s in (
+        FACT_SALES_SCHEMA, DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA))
+    rows = sales.order_category_rows(facts, customers, products, dim_date(spark))
+    wide = [c for c in _shuffles(rows, capsys) if "total_amount" in c or "sum" in c]
+    assert len(wide) == 1, wide
