@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.facts import facts_with_customer, latest_lines_by_order
 from starwright.operators.relational import latest_versions
 from starwright.plans.scenario import RUN_I_TIME, RUN_II_TIME, two_run_warehouse
 from starwright.sources.extracts import as_of
@@ -58,8 +59,8 @@ def source_side(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     h = latest_versions(headers.select(ORDER, "customer_id", "order_date", "ship_date", "batch_year", "batch_month",
                                        "sub_total", "tax_amt", "freight", "total_due", "modified_date"), [ORDER])
-    line = latest_versions(lines.select(LINE, F.col("order_id").alias(ORDER), "product_id", "order_qty", "unit_price",
-                                        "unit_price_discount", "line_total", "modified_date"), [LINE])
+    line = latest_lines_by_order(lines.select(LINE, F.col("order_id").alias(ORDER), "product_id", "order_qty",
+                                              "unit_price", "unit_price_discount", "line_total", "modified_date"))
     return line.join(h.drop("modified_date"), ORDER).select(
         ORDER, LINE, F.col("customer_id").alias("customer"), F.col("product_id").alias("product"), "batch_year",
         "batch_month", day(F.col("order_date")).alias("order_day"),
@@ -70,9 +71,10 @@ def source_side(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def fact_side(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Facts with the source ids of their customer and product in the columns that are compared."""
-    customers = dim_customer.select("customer_key", F.col("customer_alt_key").alias("customer"))
+    customers = dim_customer.withColumnRenamed("customer_alt_key", "customer")
     products = dim_product.select("product_key", F.col("product_alt_key").alias("product"))
-    return (facts.join(customers, "customer_key", "left").join(products, "product_key", "left").select(
+    named = facts_with_customer(facts.join(F.broadcast(products), "product_key", "left"), facts, customers, "customer")
+    return (named.select(
         ORDER, LINE, "customer", "product", "batch_year", "batch_month", F.col("order_date_key").alias("order_day"),
         F.col("ship_date_key").alias("ship_day"), "sub_total", "tax", "freight", F.col("total_amount").alias("total"),
         "unit_price", F.col("quantity").cast("decimal(19,4)").alias("quantity"), "discount", "line_total"))
