@@ -11,6 +11,7 @@ from starwright.functions.calendar import dim_date
 from starwright.operators.facts import latest_lines_by_order
 from starwright.operators.relational import ROWS_PER_TASK, gathered
 from starwright.plans import sales
+from starwright.plans.products import companions
 from starwright.sources.schemas import DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, FACT_SALES_SCHEMA
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -53,3 +54,9 @@ def test_the_star_report_shuffles_prices_once(spark, large_tables, capsys):
     rows = sales.order_category_rows(facts, customers, products, dim_date(spark))
     wide = [c for c in _shuffles(rows, capsys) if "total_amount" in c or "sum" in c]
     assert len(wide) == 1, wide
+
+
+def test_pairs_of_products_stay_where_they_are_counted(spark, large_tables, capsys):
+    baskets = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 3)], "order_id bigint, product_id bigint")
+    companions(baskets).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
