@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.facts import facts_with_customer, latest_lines_by_order
-from starwright.operators.relational import latest_versions
+from starwright.operators.facts import facts_with_customer, latest_headers, latest_lines_by_order
 from starwright.plans.scenario import RUN_I_TIME, RUN_II_TIME, two_run_warehouse
 from starwright.sources.extracts import as_of
 from starwright.sources.schemas import SOURCE_SCHEMAS
@@ -57,10 +56,11 @@ def source_side(headers: DataFrame, lines: DataFrame) -> DataFrame:
     def day(moment: Column) -> Column:
         return F.date_format(moment, "yyyyMMdd").cast("int")
 
-    h = latest_versions(headers.select(ORDER, "customer_id", "order_date", "ship_date", "batch_year", "batch_month",
-                                       "sub_total", "tax_amt", "freight", "total_due", "modified_date"), [ORDER])
+    rows = lines.count()
+    h = latest_headers(headers.select(ORDER, "customer_id", "order_date", "ship_date", "batch_year", "batch_month",
+                                      "sub_total", "tax_amt", "freight", "total_due", "modified_date"), rows)
     line = latest_lines_by_order(lines.select(LINE, F.col("order_id").alias(ORDER), "product_id", "order_qty",
-                                              "unit_price", "unit_price_discount", "line_total", "modified_date"))
+                                              "unit_price", "unit_price_discount", "line_total", "modified_date"), rows)
     return line.join(h.drop("modified_date"), ORDER).select(
         ORDER, LINE, F.col("customer_id").alias("customer"), F.col("product_id").alias("product"), "batch_year",
         "batch_month", day(F.col("order_date")).alias("order_day"),

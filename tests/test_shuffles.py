@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from decimal import Decimal
 
 import pytest
 
 from starwright.functions.calendar import dim_date
-from starwright.operators.facts import latest_lines_by_order
-from starwright.operators.relational import ROWS_PER_TASK, gathered
+from starwright.operators import relational
+from starwright.operators.facts import latest_lines_by_order, windowed_lines
+from starwright.operators.relational import ROWS_PER_TASK, gathered, packed, unpacked
 from starwright.plans import sales
 from starwright.plans.products import companions
-from starwright.sources.schemas import DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, FACT_SALES_SCHEMA
+from starwright.sources.schemas import DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, FACT_SALES_SCHEMA, SOURCE_SCHEMAS
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -47,6 +49,31 @@ def test_a_large_table_gets_more_partitions(spark):
     assert gathered(rows, "id", 100 * ROWS_PER_TASK).rdd.getNumPartitions() == 101
 
 
+def test_lines_meet_their_headers_without_another_shuffle(spark, large_tables, capsys, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 5)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        headers = spark.createDataFrame([], SOURCE_SCHEMAS["order_header"])
+        one = Decimal(1)
+        lines = spark.createDataFrame([(i, 1, 1, one, one, one, one, dt.datetime(2024, 1, 1)) for i in range(10)],
+                                      SOURCE_SCHEMAS["order_detail"])
+        joined = windowed_lines(headers, lines, dt.datetime(1900, 1, 1), dt.datetime(2030, 1, 1))
+        wide = [c for c in _shuffles(joined, capsys) if "price" in c or "_latest" in c]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(wide) == 1, wide
+
+
+def test_packed_amounts_come_back_whole(spark):
+    amounts = [Decimal("1.2345"), None, Decimal("-99999999999999.9999"), Decimal("999999999999999.9999")]
+    rows = [(i, a, b) for i, a in enumerate(amounts) for b in amounts]
+    df = spark.createDataFrame(rows, "id int, a decimal(19,4), b decimal(19,4)")
+    narrow = packed(df)
+    assert dict(narrow.dtypes)["a"] == "decimal(18,4)"
+    assert unpacked(narrow).schema == df.schema and [tuple(r) for r in unpacked(narrow).collect()] == rows
+
+
 def test_the_star_report_shuffles_prices_once(spark, large_tables, capsys):
     none = spark.sparkContext.emptyRDD()
     facts, customers, products = (spark.createDataFrame(none, s) for s in (
