@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starwright.sources.warehouse import CODEC
+
 
 def run_until_drained(query_builder, checkpoint: str):
     """Start a query that processes everything available, then wait for it."""
@@ -45,7 +47,7 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType,
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     """Write the snapshot of ``batch_id``; a replayed batch replaces it."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    df.write.mode("overwrite").option("compression", CODEC).parquet(f"{path}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -50,11 +50,12 @@ def stream_sales_report(spark: SparkSession, facts: DataFrame, dim_customer: Dat
     """Maintain the report sums under ``store`` until the fact stream is drained."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.select(*FACT_SALES_SCHEMA.fieldNames()).sort("sales_order_id"), f"{store}/facts", batch_id)
+        write_version(batch.select(*FACT_SALES_SCHEMA.fieldNames()).sortWithinPartitions("sales_order_id"),
+                      f"{store}/facts", batch_id)
         new = read_version(spark, f"{store}/facts", FACT_SALES_SCHEMA, before=batch_id + 1)
         ids = new.select("sales_order_id").distinct()
         lo, hi = ids.agg(F.min("sales_order_id"), F.max("sales_order_id")).first()
-        # Files are sorted by order, so the range skips most of the earlier facts.
+        # Each file is sorted by order, so the range skips the parts of it that hold other orders.
         earlier = (read_batches(spark, f"{store}/facts", FACT_SALES_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
                    .where(F.col("sales_order_id").between(lo, hi)).join(ids, "sales_order_id", "left_semi"))
         before, after = (report_sums(order_category_rows(facts, dim_customer, dim_product, calendar))
