@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starwright.functions.scalar import trimmed_name
-from starwright.operators.relational import differs_null_as_default, global_row_number
+from starwright.operators.relational import differs_null_as_default, global_row_number, not_broadcast
 from starwright.sources.schemas import DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA
 
 NULL_DATE_DEFAULT = dt.datetime(1900, 1, 1)
@@ -61,8 +61,8 @@ def customer_source(customers: DataFrame, bridge: DataFrame, addresses: DataFram
     addr = addresses.select(F.col("address_id").alias("office_id"),
                             F.col("address").alias("office_address"), "city", "state",
                             "country")
-    return (customers.join(offices, "customer_id", "left")
-            .join(addr, "office_id", "left")
+    return (customers.join(not_broadcast(offices), "customer_id", "left")
+            .join(not_broadcast(addr), "office_id", "left")
             .select("customer_id", "title",
                     trimmed_name("first_name", "last_name").alias("name"),
                     "company_name", F.col("email_address").alias("email"), "phone",
@@ -126,11 +126,11 @@ def scd1_upsert(dim: DataFrame, batch: DataFrame) -> DataFrame:
     hit = incoming.select("customer_alt_key", *[F.col(a).alias(f"_new_{a}")
                                                 for a in CUSTOMER_ATTRIBUTES],
                           F.lit(True).alias("_hit"))
-    existing = dim.join(hit, "customer_alt_key", "left").select(
+    existing = dim.join(not_broadcast(hit), "customer_alt_key", "left").select(
         "customer_key", "customer_alt_key",
         *[F.when(F.col("_hit"), F.col(f"_new_{a}")).otherwise(F.col(a)).alias(a)
           for a in CUSTOMER_ATTRIBUTES])
-    fresh = incoming.join(dim.select("customer_alt_key"), "customer_alt_key", "left_anti")
+    fresh = incoming.join(not_broadcast(dim.select("customer_alt_key")), "customer_alt_key", "left_anti")
     fresh = global_row_number(fresh, ["customer_alt_key"], "customer_key",
                               offset=_max_key(dim, "customer_key"))
     return _with_schema(existing.unionByName(fresh), DIM_CUSTOMER_SCHEMA)

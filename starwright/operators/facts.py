@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.relational import (gathered, latest_versions, load_window, lookup,
-                                             lookup_date_key, packed, unpacked)
+                                             lookup_date_key, not_broadcast, packed, unpacked)
 from starwright.sources.schemas import FACT_REJECTS_SCHEMA, FACT_SALES_SCHEMA
 
 REASON_CUSTOMER = "customer"
@@ -69,7 +69,8 @@ def facts_with_customer(facts: DataFrame, stored: DataFrame, dim_customer: DataF
     ids, so a fact is shuffled only once.  ``dim_customer`` has one row for each customer.
     """
     order, key = FACT_KEY[0], "customer_key"
-    buyers = (stored.select(order, key).distinct().join(dim_customer.select(key, F.col(value).alias("value")), key)
+    customers = not_broadcast(dim_customer.select(key, F.col(value).alias("value")))
+    buyers = (stored.select(order, key).distinct().join(customers, key)
               .groupBy(order).agg(F.collect_list(F.struct(key, "value")).alias("_buyers")))
     buyer = F.get(F.filter("_buyers", lambda b: b[key] == F.col(key)), F.lit(0))
     return unpacked(gathered(packed(facts), order, stored.count()).join(buyers, order, "left")
@@ -106,7 +107,7 @@ def windowed_lines(headers: DataFrame, lines: DataFrame, since: dt.datetime,
 
 
 def _with_customer_key(df: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    return lookup(df, dim_customer, "customer_id", "customer_alt_key", "customer_key",
+    return lookup(df, not_broadcast(dim_customer), "customer_id", "customer_alt_key", "customer_key",
                   "customer_key", unique=True)
 
 

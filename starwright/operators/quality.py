@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.relational import latest_versions
+from starwright.operators.relational import latest_versions, not_broadcast
 from starwright.sources.schemas import TEXT_LIMITS
 
 
@@ -121,7 +121,7 @@ def star_key_problems(facts: DataFrame, dim_customer: DataFrame, dim_product: Da
         counts = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         checks.append(counts.where(F.col(key).isNull() | (F.col("n") > 1))
                       .select(F.lit(f"repeated or NULL {key}").alias("problem")))
-    parents = [(key, dim.select(key)) for key, dim in dimensions.items()] + [
+    parents = [(key, not_broadcast(dim.select(key))) for key, dim in dimensions.items()] + [
         (key, calendar.select(F.col("date_key").alias(key))) for key in ("order_date_key", "ship_date_key")]
     for key, parent in parents:
         checks.append(facts.groupBy(key).count().join(parent, key, "left_anti")

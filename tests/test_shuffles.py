@@ -10,11 +10,13 @@ import pytest
 
 from starwright.functions.calendar import dim_date
 from starwright.operators import relational
-from starwright.operators.facts import latest_lines_by_order, windowed_lines
+from starwright.operators.dimensions import customer_source
+from starwright.operators.facts import facts_with_customer, latest_lines_by_order, windowed_lines
 from starwright.operators.relational import ROWS_PER_TASK, gathered, packed, unpacked
 from starwright.plans import sales
 from starwright.plans.products import companions
-from starwright.sources.schemas import DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, FACT_SALES_SCHEMA, SOURCE_SCHEMAS
+from starwright.sources.schemas import (DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, FACT_SALES_SCHEMA, SOURCE_SCHEMAS,
+                                        STAGING_SCHEMAS)
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -87,3 +89,15 @@ def test_pairs_of_products_stay_where_they_are_counted(spark, large_tables, caps
     baskets = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 3)], "order_id bigint, product_id bigint")
     companions(baskets).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_customers_are_not_broadcast(spark, capsys):
+    none = spark.sparkContext.emptyRDD()
+    batch, links, addresses = (spark.createDataFrame(none, STAGING_SCHEMAS[t]) for t in (
+        "stg_shop_customer", "stg_customer_address", "stg_address"))
+    customers = spark.createDataFrame([(1, 1)], "customer_key bigint, customer_alt_key bigint")
+    facts = spark.createDataFrame([(1, 1)], "sales_order_id bigint, customer_key bigint")
+    customer_source(batch, links, addresses).explain()
+    facts_with_customer(facts, facts, customers, "customer_alt_key").explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and plans.count("BroadcastHashJoin") <= 1, plans
