@@ -67,13 +67,16 @@ def facts_with_customer(facts: DataFrame, stored: DataFrame, dim_customer: DataF
 
     The customers are looked up for each order of ``stored``, the facts as they were read, by two
     ids, so a fact is shuffled only once.  ``dim_customer`` has one row for each customer.
+    The orders are gathered like the facts: otherwise Spark would deal the facts over as few
+    partitions as it has for the orders, however many there are.
     """
     order, key = FACT_KEY[0], "customer_key"
+    rows = stored.count()
     customers = not_broadcast(dim_customer.select(key, F.col(value).alias("value")))
-    buyers = (stored.select(order, key).distinct().join(customers, key)
+    buyers = (gathered(stored.select(order, key).distinct().join(customers, key), order, rows)
               .groupBy(order).agg(F.collect_list(F.struct(key, "value")).alias("_buyers")))
     buyer = F.get(F.filter("_buyers", lambda b: b[key] == F.col(key)), F.lit(0))
-    return unpacked(gathered(packed(facts), order, stored.count()).join(buyers, order, "left")
+    return unpacked(gathered(packed(facts), order, rows).join(buyers, order, "left")
                     .withColumn(value, buyer["value"]).drop("_buyers"))
 
 

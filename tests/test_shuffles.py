@@ -91,6 +91,22 @@ def test_pairs_of_products_stay_where_they_are_counted(spark, large_tables, caps
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_facts_keep_their_partitions_when_they_meet_their_customers(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 5)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        facts = spark.createDataFrame([(i, i % 3, i) for i in range(20)],
+                                      "sales_order_id bigint, customer_key bigint, quantity int")
+        customers = spark.createDataFrame([(0, "A"), (1, "B")], "customer_key bigint, country string")
+        joined = facts_with_customer(facts, facts, customers, "country")
+        assert joined.rdd.getNumPartitions() == 5
+        got = {r["sales_order_id"]: r["country"] for r in joined.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == {i: ("A", "B", None)[i % 3] for i in range(20)}
+
+
 def test_customers_are_not_broadcast(spark, capsys):
     none = spark.sparkContext.emptyRDD()
     batch, links, addresses = (spark.createDataFrame(none, STAGING_SCHEMAS[t]) for t in (
